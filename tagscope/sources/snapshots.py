@@ -1,0 +1,33 @@
+"""Whole-table snapshots written by a sequence of batches; readers see the newest committed one.
+
+Used for the outputs of streaming aggregations: each micro-batch writes the
+complete current result as a new snapshot folder named by its batch id, and a
+replayed batch writes a fresh folder rather than touching an earlier one.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_snapshot(df: DataFrame, folder: str, sequence: int) -> str:
+    path = f"{folder.rstrip('/')}/{sequence:020d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(
+        s.getPath().getName()
+        for s in fs.listStatus(base)
+        if s.isDirectory()
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{s.getPath().getName()}/_SUCCESS"))
+    )
+    if not names:
+        raise FileNotFoundError(f"no committed snapshot under {folder}")
+    return spark.read.parquet(f"{folder.rstrip('/')}/{names[-1]}")
