@@ -15,7 +15,7 @@ from tagscope.operators.search import raw_hits
 from tagscope.plans.reports import export_report, report_requests, report_table_path
 from tagscope.session import new_run_folder
 from tagscope.sources import tables
-from tagscope.sources.stages import Stage, StageStore
+from tagscope.sources.stages import JSON_OPTIONS, Stage, StageStore
 
 DEFAULT_KEYWORD = "python"
 
@@ -33,7 +33,8 @@ def land_raw(
     for stage in Stage:
         empty = (pages if stage is Stage.SEARCH_PAGES else responses).limit(0)
         if stage.is_raw:
-            store.refresh(empty.select(F.to_json(F.struct(*empty.columns)).alias("value")), stage, fmt="text")
+            as_json = F.to_json(F.struct(*empty.columns), JSON_OPTIONS)
+            store.refresh(empty.select(as_json.alias("value")), stage, fmt="text")
         else:
             store.refresh(empty.drop("items"), stage)
     chosen_pages = pages.where(F.col("keyword") == keyword)
@@ -46,7 +47,8 @@ def land_raw(
     record = F.struct(*responses.columns).alias("r")
     arrays = details.groupBy("page_id").agg(
         F.to_json(
-            F.transform(F.sort_array(F.collect_list(F.struct("hit_pos", record))), lambda x: x["r"])
+            F.transform(F.sort_array(F.collect_list(F.struct("hit_pos", record))), lambda x: x["r"]),
+            JSON_OPTIONS,
         ).alias("value")
     )
     store.append(arrays.select("value"), Stage.VIDEO_RESPONSES, fmt="text")

@@ -43,6 +43,9 @@ class Stage(Enum):
 
 RAW_SCHEMAS = {Stage.SEARCH_PAGES: SEARCH_PAGES, Stage.VIDEO_RESPONSES: VIDEO_RESPONSES}
 
+# JSON keeps timestamps to the microsecond (Spark's default format stops at milliseconds).
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 class StageStore:
     """Stages under one root folder (local, HDFS or object storage)."""
@@ -84,7 +87,9 @@ class StageStore:
     # -- writes ---------------------------------------------------------
     def _write(self, df: DataFrame, stage: Stage, kind: str, fmt: str | None) -> str:
         path = self._new_batch(stage, kind)
-        df.write.mode("errorifexists").format(fmt or stage.format).save(path)
+        fmt = fmt or stage.format
+        options = JSON_OPTIONS if fmt == "json" else {}
+        df.write.mode("errorifexists").format(fmt).options(**options).save(path)
         return path
 
     def append(self, df: DataFrame, stage: Stage, fmt: str | None = None) -> str:
@@ -104,7 +109,7 @@ class StageStore:
         batches = self.committed_batches(stage)
         if not batches:
             raise EmptyStageError(f"stage {stage.value} under {self.root} has no committed rows")
-        reader = self.spark.read
+        reader = self.spark.read.options(**(JSON_OPTIONS if stage.format == "json" else {}))
         schema = schema or RAW_SCHEMAS.get(stage)
         if schema is not None:
             reader = reader.schema(schema)
