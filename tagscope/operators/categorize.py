@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tagscope.operators import clustering, labels, tokens
+from tagscope.session import materialize
 
 METHODS = ("frequency", "mllib")
 
@@ -32,16 +33,16 @@ def categorize(
     """Group videos into k labelled categories by their tag words.
 
     ``records`` are element rows with id and tags.  The stem table is
-    checkpointed, since clustering, scoring and labelling all read it.
+    materialised, like the clusters, since scoring and labelling read them.
     """
     if method not in METHODS:
         raise ValueError(f"method must be one of {METHODS}")
-    stems = tokens.video_stems(records, stop_words, terms).checkpoint()
+    stems = materialize(tokens.video_stems(records, stop_words, terms), "video_stems")
     if method == "frequency":
         clusters = clustering.frequency_clusters(stems, k)
     else:
         clusters = clustering.mllib_clusters(stems, k)
-    clusters = clusters.checkpoint()
+    clusters = materialize(clusters, "clusters")
     cands = labels.rank_label_candidates(stems, clusters, candidates)
     named = labels.label_clusters(cands)
     return Categorization(stems, clusters, cands, named, labels.video_categories(clusters, named))

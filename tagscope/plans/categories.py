@@ -10,7 +10,7 @@ from tagscope.operators.elements import video_records
 from tagscope.operators.videos import element_tags, video_tag_facts
 from tagscope.plans.reports import write_report
 from tagscope.plans.text import distinct_video_stems, tag_records
-from tagscope.session import checkpoint_root
+from tagscope.session import checkpoint_root, materialize
 from tagscope.sources import tables
 
 
@@ -21,7 +21,7 @@ def _categorization(spark: SparkSession, tables_dir: str, method: str = "frequen
 
 def _stems(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_root(spark)
-    return distinct_video_stems(spark, tables_dir).checkpoint()
+    return materialize(distinct_video_stems(spark, tables_dir), "video_stems")
 
 
 def cluster_terms(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tagscope.operators.labels import named_categories
 from tagscope.operators.metrics import CATEGORY_METRICS, METRIC_NAMES, compute_metric
 from tagscope.operators.videos import video_tag_facts
 from tagscope.schemas import COUNTER_COLUMNS
-from tagscope.session import new_run_folder
+from tagscope.session import materialize, new_run_folder
 
 # Lake columns the metrics read; nothing else is scanned.
 LAKE_METRIC_COLUMNS = [
@@ -32,7 +32,7 @@ def export_report(
     Names are checked before anything runs: one invalid name raises
     ``InvalidMetricError`` and nothing is written.  The report is named after
     its last metric unless ``report_name`` is given.  The shared inputs (video
-    facts and categories) are computed once per report and checkpointed.
+    facts and categories) are computed once per report and materialised.
     """
     metrics = list(metrics)
     invalid = [m for m in metrics if m not in METRIC_NAMES]
@@ -42,10 +42,10 @@ def export_report(
     cols = [c for c in LAKE_METRIC_COLUMNS if c in lake.columns]
     scanned = lake.select(*cols)
     payload = ["duration", *COUNTER_COLUMNS]
-    facts = video_tag_facts(scanned, scanned, payload).checkpoint()
+    facts = materialize(video_tag_facts(scanned, scanned, payload), "report_facts")
     categories = None
     if any(m in CATEGORY_METRICS for m in metrics):
-        categories = named_categories(scanned).checkpoint()
+        categories = materialize(named_categories(scanned), "report_categories")
     written = {}
     for metric in metrics:
         path = report_table_path(out_dir, name, metric)

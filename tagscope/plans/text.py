@@ -8,7 +8,7 @@ from tagscope.operators import tokens
 from tagscope.operators.elements import item_fields
 from tagscope.operators.tfidf import tfidf
 from tagscope.operators.videos import element_tags
-from tagscope.session import checkpoint_root
+from tagscope.session import checkpoint_root, materialize
 from tagscope.sources import tables
 
 
@@ -55,7 +55,7 @@ def tfidf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF over the (video, stem) documents the categorisation clusters."""
     checkpoint_root(spark)
     # The documents are read three times (N, tf, df): materialise them once.
-    stems = distinct_video_stems(spark, tables_dir).select("id", "stem").checkpoint()
+    stems = materialize(distinct_video_stems(spark, tables_dir).select("id", "stem"), "video_stems")
     return tfidf(stems.withColumn("text", stems["stem"]), ["id", "stem"], "text")
 
 

@@ -16,12 +16,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin an under-split scan across the session's cores.
+
+    A landed file written as a single row group is one input split, so every
+    narrow step before the first shuffle would run in one task.  Only such
+    scans are spread; a scan with at least as many splits as cores (any
+    large landing) is returned unchanged, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def video_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "video_responses")
+    return spread(read_table(spark, tables_dir, "video_responses"))
 
 
 def search_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "search_pages")
+    return spread(read_table(spark, tables_dir, "search_pages"))
 
 
 def search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
