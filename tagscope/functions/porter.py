@@ -12,9 +12,15 @@ is not w, x or y.  A letter is a vowel if it is a, e, i, o or u, or a ``y``
 after a consonant, so the form is built left to right with ``aggregate``.
 
 In each step the longest matching suffix is chosen; if its condition fails,
-the step leaves the word alone.  Each step is one projection, and the form is
-recomputed between steps, so the plan stays linear in the number of rules.
-Input words are expected to be lower-case ASCII letters.
+the step leaves the word alone.  The form is built once; since no
+replacement text contains a ``y``, each step updates it by cutting the
+suffix's letters and appending the replacement's fixed form.  Each step is
+one projection over (word, form), so the plan stays linear in the number of
+steps.  Input words are expected to be lower-case ASCII letters.
+
+The expressions are written as SQL text and parsed once per projection,
+which keeps plan construction cheap (one call into the JVM per column
+rather than one per operator).
 """
 
 from __future__ import annotations
@@ -40,8 +46,19 @@ STEP4_SUFFIXES = [
 ]
 
 
+def _form_sql(word: str) -> str:
+    """SQL building the consonant/vowel form of ``word`` letter by letter."""
+    return (
+        f"aggregate(split({word}, ''), '', (acc, ch) -> concat(acc, CASE "
+        "WHEN ch = '' THEN '' "
+        "WHEN ch IN ('a', 'e', 'i', 'o', 'u') THEN 'v' "
+        "WHEN ch = 'y' THEN CASE WHEN endswith(acc, 'c') THEN 'v' ELSE 'c' END "
+        "ELSE 'c' END))"
+    )
+
+
 def consonant_vowel_form(word: Column) -> Column:
-    """A string of 'c' and 'v', one per letter of the word."""
+    """A string of 'c' and 'v', one per letter of the word (Column form of ``_form_sql``)."""
     letters = F.split(word, "")
 
     def step(acc: Column, ch: Column) -> Column:
@@ -56,119 +73,142 @@ def consonant_vowel_form(word: Column) -> Column:
     return F.aggregate(letters, F.lit(""), step)
 
 
-def _drop(text: Column, n: int) -> Column:
-    return text.substr(F.lit(1), F.length(text) - F.lit(n))
+def _lit(text: str) -> str:
+    return "'" + text + "'"
+
+
+def _drop(x: str, n: int) -> str:
+    return f"substr({x}, 1, length({x}) - {n})"
+
 
+def _ends(x: str, suffix: str) -> str:
+    return f"endswith({x}, {_lit(suffix)})"
 
-def _m_over(form: Column, n: int) -> Column:
+
+def _last(x: str, k: int = 1) -> str:
+    return f"substring({x}, -{k}, 1)"
+
+
+def _form_of(letters: str) -> str:
+    """Consonant/vowel form of replacement text, which never contains a y."""
+    return "".join("v" if ch in "aeiou" else "c" for ch in letters)
+
+
+def _m_over(form: str, n: int) -> str:
     """m > n, as a regex over the form."""
-    return form.rlike(".*".join(["vc"] * (n + 1)))
+    return f"({form} RLIKE {_lit('.*'.join(['vc'] * (n + 1)))})"
 
 
-def _m_is_one(form: Column) -> Column:
-    return _m_over(form, 0) & ~_m_over(form, 1)
+def _m_is_one(form: str) -> str:
+    return f"({_m_over(form, 0)} AND NOT {_m_over(form, 1)})"
 
 
-def _ends_cvc(form: Column, stem: Column) -> Column:
-    return form.endswith("cvc") & ~F.substring(stem, -1, 1).isin("w", "x", "y")
+def _ends_cvc(form: str, word: str) -> str:
+    return f"({_ends(form, 'cvc')} AND {_last(word)} NOT IN ('w', 'x', 'y'))"
 
 
-def _ends_double(form: Column, stem: Column) -> Column:
-    return (
-        (F.length(stem) >= 2)
-        & (F.substring(stem, -1, 1) == F.substring(stem, -2, 1))
-        & form.endswith("c")
-    )
+def _ends_double(form: str, word: str) -> str:
+    return f"(length({word}) >= 2 AND {_last(word)} = {_last(word, 2)} AND {_ends(form, 'c')})"
 
 
-def _longest_suffix(word: Column, rules, apply) -> Column:
-    """CASE over suffixes, longest first; ``apply(suffix, replacement)`` gives the result."""
-    ordered = sorted(rules, key=lambda r: -len(r[0]))
-    expr = None
-    for suffix, replacement in ordered:
-        hit = word.endswith(suffix)
-        value = apply(suffix, replacement)
-        expr = F.when(hit, value) if expr is None else expr.when(hit, value)
-    return expr.otherwise(word)
+def _case(branches: list[tuple[str, str, str]], w: str, cv: str) -> tuple[str, str]:
+    """(hit, word, form) arms, first hit wins; otherwise the word and form stay."""
+    word = "CASE " + " ".join(f"WHEN {h} THEN {bw}" for h, bw, _ in branches) + f" ELSE {w} END"
+    form = "CASE " + " ".join(f"WHEN {h} THEN {bf}" for h, _, bf in branches) + f" ELSE {cv} END"
+    return word, form
 
 
-def _step1a(w: Column, cv: Column) -> Column:
+def _suffix_rule(w: str, cv: str, suffix: str, replacement: str, ok) -> tuple[str, str, str]:
+    """Replace ``suffix`` when ``ok(stem_form, stem_word)`` holds, else keep the word."""
+    n = len(suffix)
+    stem_w, stem_cv = _drop(w, n), _drop(cv, n)
+    cond = ok(stem_cv, stem_w)
+    new_w = f"concat({stem_w}, {_lit(replacement)})"
+    new_cv = f"concat({stem_cv}, {_lit(_form_of(replacement))})"
     return (
-        F.when(w.endswith("sses"), _drop(w, 2))
-        .when(w.endswith("ies"), _drop(w, 2))
-        .when(w.endswith("ss"), w)
-        .when(w.endswith("s"), _drop(w, 1))
-        .otherwise(w)
+        _ends(w, suffix),
+        f"CASE WHEN {cond} THEN {new_w} ELSE {w} END",
+        f"CASE WHEN {cond} THEN {new_cv} ELSE {cv} END",
     )
 
 
-def _step1b_strip(w: Column, cv: Column) -> Column:
-    """Struct(word, stripped): eed -> ee under m>0; ed and ing removed under *v*."""
-    keep = F.struct(w.alias("w"), F.lit(False).alias("stripped"))
-    return (
-        F.when(
-            w.endswith("eed"),
-            F.when(_m_over(_drop(cv, 3), 0), F.struct(_drop(w, 1).alias("w"), F.lit(False).alias("stripped"))).otherwise(keep),
-        )
-        .when(
-            w.endswith("ed") & _drop(cv, 2).contains("v"),
-            F.struct(_drop(w, 2).alias("w"), F.lit(True).alias("stripped")),
-        )
-        .when(
-            w.endswith("ing") & _drop(cv, 3).contains("v"),
-            F.struct(_drop(w, 3).alias("w"), F.lit(True).alias("stripped")),
-        )
-        .otherwise(keep)
+def _longest_first(rules):
+    return sorted(rules, key=lambda r: -len(r[0]))
+
+
+def _step1a(w: str, cv: str):
+    return _case(
+        [
+            (_ends(w, "sses"), _drop(w, 2), _drop(cv, 2)),
+            (_ends(w, "ies"), _drop(w, 2), _drop(cv, 2)),
+            (_ends(w, "ss"), w, cv),
+            (_ends(w, "s"), _drop(w, 1), _drop(cv, 1)),
+        ],
+        w,
+        cv,
     )
 
 
-def _step1b_tidy(w: Column, cv: Column) -> Column:
+def _tidy(s: str, scv: str) -> tuple[str, str]:
     """After ed/ing removal: at, bl, iz gain an e; double consonants lose one; m=1 cvc gains an e."""
-    return (
-        F.when(w.endswith("at") | w.endswith("bl") | w.endswith("iz"), F.concat(w, F.lit("e")))
-        .when(_ends_double(cv, w) & ~F.substring(w, -1, 1).isin("l", "s", "z"), _drop(w, 1))
-        .when(_m_is_one(cv) & _ends_cvc(cv, w), F.concat(w, F.lit("e")))
-        .otherwise(w)
+    return _case(
+        [
+            (f"({_ends(s, 'at')} OR {_ends(s, 'bl')} OR {_ends(s, 'iz')})", f"concat({s}, 'e')", f"concat({scv}, 'v')"),
+            (f"({_ends_double(scv, s)} AND {_last(s)} NOT IN ('l', 's', 'z'))", _drop(s, 1), _drop(scv, 1)),
+            (f"({_m_is_one(scv)} AND {_ends_cvc(scv, s)})", f"concat({s}, 'e')", f"concat({scv}, 'v')"),
+        ],
+        s,
+        scv,
     )
 
 
-def _step1c(w: Column, cv: Column) -> Column:
-    return F.when(w.endswith("y") & _drop(cv, 1).contains("v"), F.concat(_drop(w, 1), F.lit("i"))).otherwise(w)
+def _step1b(w: str, cv: str):
+    branches = [_suffix_rule(w, cv, "eed", "ee", lambda f, _: _m_over(f, 0))]
+    for suffix in ("ed", "ing"):
+        n = len(suffix)
+        s, scv = _drop(w, n), _drop(cv, n)
+        tw, tcv = _tidy(s, scv)
+        branches.append((f"({_ends(w, suffix)} AND contains({scv}, 'v'))", tw, tcv))
+    return _case(branches, w, cv)
+
+
+def _step1c(w: str, cv: str):
+    hit = f"({_ends(w, 'y')} AND contains({_drop(cv, 1)}, 'v'))"
+    return _case([(hit, f"concat({_drop(w, 1)}, 'i')", f"concat({_drop(cv, 1)}, 'v')")], w, cv)
 
 
 def _rules_step(rules, min_measure: int):
-    def step(w: Column, cv: Column) -> Column:
-        def apply(suffix, replacement):
-            stem = _drop(w, len(suffix))
-            ok = _m_over(_drop(cv, len(suffix)), min_measure)
-            return F.when(ok, F.concat(stem, F.lit(replacement))).otherwise(w)
+    def ok(form: str, _stem: str) -> str:
+        return _m_over(form, min_measure)
 
-        return _longest_suffix(w, rules, apply)
+    def step(w: str, cv: str):
+        return _case([_suffix_rule(w, cv, s, r, ok) for s, r in _longest_first(rules)], w, cv)
 
     return step
 
 
-def _step4(w: Column, cv: Column) -> Column:
-    def apply(suffix, _):
-        stem = _drop(w, len(suffix))
-        ok = _m_over(_drop(cv, len(suffix)), 1)
+def _step4(w: str, cv: str):
+    def ok_for(suffix):
         if suffix == "ion":
-            ok = ok & F.substring(stem, -1, 1).isin("s", "t")
-        return F.when(ok, stem).otherwise(w)
+            return lambda form, stem: f"({_m_over(form, 1)} AND {_last(stem)} IN ('s', 't'))"
+        return lambda form, _: _m_over(form, 1)
+
+    rules = _longest_first([(s, "") for s in STEP4_SUFFIXES])
+    return _case([_suffix_rule(w, cv, s, r, ok_for(s)) for s, r in rules], w, cv)
 
-    return _longest_suffix(w, [(s, "") for s in STEP4_SUFFIXES], apply)
 
+def _step5a(w: str, cv: str):
+    stem_w, stem_cv = _drop(w, 1), _drop(cv, 1)
+    ok = f"({_m_over(stem_cv, 1)} OR ({_m_is_one(stem_cv)} AND NOT {_ends_cvc(stem_cv, stem_w)}))"
+    return _case([(f"({_ends(w, 'e')} AND {ok})", stem_w, stem_cv)], w, cv)
 
-def _step5a(w: Column, cv: Column) -> Column:
-    stem_cv = _drop(cv, 1)
-    ok = _m_over(stem_cv, 1) | (_m_is_one(stem_cv) & ~_ends_cvc(stem_cv, _drop(w, 1)))
-    return F.when(w.endswith("e") & ok, _drop(w, 1)).otherwise(w)
 
+def _step5b(w: str, cv: str):
+    hit = f"({_ends(w, 'l')} AND {_ends_double(cv, w)} AND {_m_over(cv, 1)})"
+    return _case([(hit, _drop(w, 1), _drop(cv, 1))], w, cv)
 
-def _step5b(w: Column, cv: Column) -> Column:
-    return F.when(
-        w.endswith("l") & _ends_double(cv, w) & _m_over(cv, 1), _drop(w, 1)
-    ).otherwise(w)
+
+STEPS = (_step1a, _step1b, _step1c, _rules_step(STEP2_RULES, 0), _rules_step(STEP3_RULES, 0), _step4, _step5a, _step5b)
 
 
 def with_porter_stem(df: DataFrame, word_col: str, stem_col: str) -> DataFrame:
@@ -176,40 +216,20 @@ def with_porter_stem(df: DataFrame, word_col: str, stem_col: str) -> DataFrame:
 
     Meant for a table of distinct words: stem each word once, then join the
     stems back, rather than stemming every occurrence.  Words of one or two
-    letters (by their original length) are left unchanged.
+    letters are left unchanged (their form is null and every step skips them).
     """
-    w, cv, long_, stripped = "__w", "__cv", "__long", "__stripped"
-    others = [c for c in df.columns if c not in (w, cv, long_, stripped, stem_col)]
-    keep = [*others, long_]
-    out = df.select(*others, F.col(word_col).alias(w), (F.length(word_col) > 2).alias(long_))
-
-    def with_form(frame: DataFrame, *extra: str) -> DataFrame:
-        return frame.select(*keep, *extra, F.col(w), consonant_vowel_form(F.col(w)).alias(cv))
-
-    def run(frame: DataFrame, step) -> DataFrame:
-        frame = with_form(frame)
-        guarded = F.when(F.col(long_), step(F.col(w), F.col(cv))).otherwise(F.col(w))
-        return frame.select(*keep, guarded.alias(w))
-
-    out = run(out, _step1a)
-    out = with_form(out)
-    no_strip = F.struct(F.col(w).alias("w"), F.lit(False).alias("stripped"))
-    out = out.select(
-        *keep, F.when(F.col(long_), _step1b_strip(F.col(w), F.col(cv))).otherwise(no_strip).alias("__b")
-    )
-    out = out.select(*keep, F.col("__b.w").alias(w), F.col("__b.stripped").alias(stripped))
-    out = with_form(out, stripped)
-    out = out.select(
-        *keep,
-        F.when(F.col(stripped), _step1b_tidy(F.col(w), F.col(cv))).otherwise(F.col(w)).alias(w),
+    w, cv = "__w", "__cv"
+    others = [c for c in df.columns if c not in (w, cv, stem_col)]
+    out = df.select(
+        *others,
+        F.col(word_col).alias(w),
+        F.expr(f"CASE WHEN length(`{word_col}`) > 2 THEN {_form_sql(f'`{word_col}`')} END").alias(cv),
     )
-    for step in (
-        _step1c,
-        _rules_step(STEP2_RULES, 0),
-        _rules_step(STEP3_RULES, 0),
-        _step4,
-        _step5a,
-        _step5b,
-    ):
-        out = run(out, step)
+    for step in STEPS:
+        new_w, new_cv = step(w, cv)
+        out = out.select(
+            *others,
+            F.expr(f"CASE WHEN {cv} IS NULL THEN {w} ELSE {new_w} END").alias(w),
+            F.expr(f"CASE WHEN {cv} IS NULL THEN {cv} ELSE {new_cv} END").alias(cv),
+        )
     return out.select(*others, F.col(w).alias(stem_col))

@@ -71,6 +71,11 @@ VIDEO_FIELDS = {
 }
 
 
+def tag_records(responses: DataFrame) -> DataFrame:
+    """One row per element with only id and tags (the narrowest scan a tag job needs)."""
+    return item_fields(responses, {"id": "id", "tags": "snippet.tags"}, keep=())
+
+
 def video_records(responses: DataFrame, with_topics: bool = False, with_title: bool = True) -> DataFrame:
     """One row per element with typed values.
 
@@ -100,6 +105,7 @@ __all__ = [
     "VIDEO_ITEM",
     "leaf_paths",
     "item_fields",
+    "tag_records",
     "flatten_items",
     "video_records",
     "duration_parts",

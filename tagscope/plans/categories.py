@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagscope.operators import clustering, labels, metrics
 from tagscope.operators.categorize import Categorization, categorize
+from tagscope.operators.elements import tag_records as item_tags
 from tagscope.operators.elements import video_records
 from tagscope.operators.videos import element_tags, video_tag_facts
 from tagscope.plans.reports import write_report
@@ -74,8 +75,9 @@ def categorize_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _category_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    records = video_records(tables.video_responses(spark, tables_dir), with_title=False)
-    facts = video_tag_facts(element_tags(records), records, ["duration"])
+    responses = tables.video_responses(spark, tables_dir)
+    records = video_records(responses, with_title=False)
+    facts = video_tag_facts(element_tags(item_tags(responses)), records, ["duration"])
     cats = labels.named_categories(_categorization(spark, tables_dir).video_categories)
     return facts, cats
 

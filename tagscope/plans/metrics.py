@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagscope.operators import metrics
-from tagscope.operators.elements import item_fields, video_records
+from tagscope.operators.elements import item_fields, tag_records, video_records
 from tagscope.operators.videos import element_tags, video_tag_facts, video_tag_pairs
 from tagscope.plans.reports import write_report
 from tagscope.schemas import COUNTER_COLUMNS
@@ -24,8 +24,14 @@ def _tag_rows(spark: SparkSession, tables_dir: str, keep=("id",)) -> DataFrame:
 
 
 def _facts(spark: SparkSession, tables_dir: str, payload: list[str]) -> DataFrame:
-    records = video_records(tables.video_responses(spark, tables_dir), with_title=False)
-    return video_tag_facts(element_tags(records), records, payload)
+    """Distinct (id, tag) with payload columns of the current record.
+
+    Tags and records are read by separate narrow scans, so each reads only
+    the nested fields it needs.
+    """
+    responses = tables.video_responses(spark, tables_dir)
+    records = video_records(responses, with_title=False)
+    return video_tag_facts(element_tags(tag_records(responses)), records, payload)
 
 
 def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
