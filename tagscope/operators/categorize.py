@@ -33,16 +33,16 @@ def categorize(
     """Group videos into k labelled categories by their tag words.
 
     ``records`` are element rows with id and tags.  The stem table is
-    materialised, like the clusters, since scoring and labelling read them.
+    materialised (and MLlib's clusters), since clustering, scoring and labelling all read them.
     """
     if method not in METHODS:
         raise ValueError(f"method must be one of {METHODS}")
     stems = materialize(tokens.video_stems(records, stop_words, terms), "video_stems")
     if method == "frequency":
+        # A broadcast join of k-1 rows onto the stem table: cheap to recompute.
         clusters = clustering.frequency_clusters(stems, k)
     else:
-        clusters = clustering.mllib_clusters(stems, k)
-    clusters = materialize(clusters, "clusters")
+        clusters = materialize(clustering.mllib_clusters(stems, k), "clusters")
     cands = labels.rank_label_candidates(stems, clusters, candidates)
     named = labels.label_clusters(cands)
     return Categorization(stems, clusters, cands, named, labels.video_categories(clusters, named))

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, Normalizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_K = 4
@@ -38,17 +38,9 @@ def ranked_stems(video_stems: DataFrame, n: int) -> DataFrame:
         .orderBy(F.desc("n_videos"), F.asc("stem"))
         .limit(n)
     )
-    ranked = top.withColumn(
-        "rank", F.row_number().over(_single_window()) - 1
-    )
-    return ranked
-
-
-def _single_window():
-    from pyspark.sql import Window
-
-    # Only ever applied to a frame cut to at most k rows by limit().
-    return Window.orderBy(F.desc("n_videos"), F.asc("stem"))
+    # A window over the whole frame, which limit() has cut to at most n rows.
+    order = Window.orderBy(F.desc("n_videos"), F.asc("stem"))
+    return top.withColumn("rank", F.row_number().over(order) - 1)
 
 
 def frequency_clusters(video_stems: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -79,8 +71,6 @@ def elbow_costs(video_stems: DataFrame, k_min: int = 2, k_max: int = 10) -> Data
     top = ranked_stems(video_stems, k_max - 1).select(
         (F.col("rank") + 1).alias("rank"), F.col("n_videos").cast("double").alias("n")
     )
-    from pyspark.sql import Window
-
     # k_max - 1 ranks, one row each: a window over them is bounded by k_max.
     ranks = spark.range(1, k_max).select(F.col("id").alias("rank"))
     cum = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)

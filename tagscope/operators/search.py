@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tagscope.operators.elements import UNKNOWN_TAG, item_fields
 from tagscope.operators.videos import current_records, element_tags
-from tagscope.schemas import COUNTER_COLUMNS
 
 DEFAULT_MAX_RESULTS = 100
 DEFAULT_PAGE_SIZE = 25
@@ -150,14 +149,3 @@ def raw_hits(pages: DataFrame, responses: DataFrame, keyword: str) -> DataFrame:
         .agg(F.min("response_id").alias("response_id"))
     )
     return hits.join(answers, ["page_id", "video_id"], "left").select("page_id", "hit_pos", "video_id", "response_id")
-
-
-__all__ = [
-    "COUNTER_COLUMNS",
-    "extract_video_ids",
-    "attach_video_details",
-    "catalog",
-    "search_catalog",
-    "search_tag_report",
-    "raw_hits",
-]

@@ -16,17 +16,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin an under-split scan across the session's cores.
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Round-robin a small, under-split scan across the session's cores.
 
     A landed file written as a single row group is one input split, so every
-    narrow step before the first shuffle would run in one task.  Only such
-    scans are spread; a scan with at least as many splits as cores (any
-    large landing) is returned unchanged, with no extra shuffle.
+    narrow step before the first shuffle would run in one task.  Such a scan
+    is spread when it is small (under ``max_bytes`` on disk), where the extra
+    shuffle is cheap.  Large scans are returned unchanged: their splits are
+    already big enough to keep every core busy, and shuffling raw records to
+    add parallelism would cost more than it gains.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(size)) > max_bytes:
+        return df
     return df.repartition(cores)
 
 
