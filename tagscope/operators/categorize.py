@@ -33,7 +33,8 @@ def categorize(
     """Group videos into k labelled categories by their tag words.
 
     ``records`` are element rows with id and tags.  The stem table is
-    materialised (and MLlib's clusters), since clustering, scoring and labelling all read them.
+    materialised, since clustering, scoring and labelling all read it; so
+    are MLlib's clusters, which would otherwise be refitted.
     """
     if method not in METHODS:
         raise ValueError(f"method must be one of {METHODS}")
