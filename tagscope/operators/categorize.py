@@ -34,7 +34,7 @@ def categorize(
 
     ``records`` are element rows with id and tags.  The stem table is
     materialised, since clustering, scoring and labelling all read it; so
-    are MLlib's clusters, which would otherwise be refitted.
+    are MLlib's clusters, whose vectors would otherwise be rebuilt.
     """
     if method not in METHODS:
         raise ValueError(f"method must be one of {METHODS}")

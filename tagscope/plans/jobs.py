@@ -15,7 +15,8 @@ from tagscope.operators.search import raw_hits
 from tagscope.plans.reports import export_report, report_requests, report_table_path
 from tagscope.session import new_run_folder
 from tagscope.sources import tables
-from tagscope.sources.stages import JSON_OPTIONS, Stage, StageStore
+from tagscope.sources.landing import JSON_OPTIONS
+from tagscope.sources.stages import Stage, StageStore
 
 DEFAULT_KEYWORD = "python"
 

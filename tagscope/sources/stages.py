@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagscope.errors import EmptyStageError, RawStageError
 from tagscope.schemas import SEARCH_PAGES, VIDEO_RESPONSES
+from tagscope.sources.landing import JSON_OPTIONS, read_landed_json
 
 
 class Stage(Enum):
@@ -43,9 +44,6 @@ class Stage(Enum):
 
 RAW_SCHEMAS = {Stage.SEARCH_PAGES: SEARCH_PAGES, Stage.VIDEO_RESPONSES: VIDEO_RESPONSES}
 
-# JSON keeps timestamps to the microsecond (Spark's default format stops at milliseconds).
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
 
 class StageStore:
     """Stages under one root folder (local, HDFS or object storage)."""
@@ -109,8 +107,10 @@ class StageStore:
         batches = self.committed_batches(stage)
         if not batches:
             raise EmptyStageError(f"stage {stage.value} under {self.root} has no committed rows")
-        reader = self.spark.read.options(**(JSON_OPTIONS if stage.format == "json" else {}))
         schema = schema or RAW_SCHEMAS.get(stage)
+        if stage.is_raw:
+            return read_landed_json(self.spark, batches, schema)
+        reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
         return reader.format(stage.format).load(batches)
