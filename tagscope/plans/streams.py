@@ -38,11 +38,11 @@ def videos_per_tag_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct videos per tag, kept current by a streaming job; return its latest result."""
     run = new_run_folder(spark, "videos_per_tag_stream")
     jobs.start_videos_per_tag(spark, _source(tables_dir, "video_responses"), f"{run}/out", f"{run}/checkpoint").awaitTermination()
-    return jobs.read_snapshot(spark, f"{run}/out")
+    return jobs.read_result(spark, f"{run}/out", ["tags"])
 
 
 def engagement_per_tag_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Engagement sums per tag, kept current by a streaming job; return its latest result."""
     run = new_run_folder(spark, "engagement_per_tag_stream")
     jobs.start_engagement_per_tag(spark, _source(tables_dir, "video_responses"), f"{run}/out", f"{run}/checkpoint").awaitTermination()
-    return jobs.read_snapshot(spark, f"{run}/out")
+    return jobs.read_result(spark, f"{run}/out", ["tags"])

@@ -14,7 +14,7 @@ from tagscope.functions.counters import counter_value
 from tagscope.functions.durations import duration_seconds
 from tagscope.operators.elements import UNKNOWN_TAG, item_fields
 from tagscope.schemas import COUNTER_COLUMNS, COUNTERS, SEARCH_PAGES, VIDEO_RESPONSES
-from tagscope.sources.snapshots import latest_snapshot, write_snapshot
+from tagscope.sources.changelog import append_changes, read_current
 
 
 def read_landed(
@@ -108,9 +108,9 @@ def start_search_hit_ingest(
     )
 
 
-def _snapshot_sink(folder: str):
+def _changelog_sink(folder: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(batch, folder, batch_id)
+        append_changes(batch, folder, batch_id)
 
     return write
 
@@ -118,10 +118,11 @@ def _snapshot_sink(folder: str):
 def start_videos_per_tag(
     spark: SparkSession, source: str, out: str, checkpoint: str, files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Keep tags, n_videos current as responses land; each batch writes the full result as a snapshot.
+    """Keep tags, n_videos current as responses land; each batch appends the tags that changed.
 
     Distinct (id, tag) pairs are remembered in state, so repeated and late
-    rows never count twice; the count per tag is a streaming aggregate.
+    rows never count twice; the count per tag is a streaming aggregate in
+    update mode.  Read the result with ``read_result(spark, out, ["tags"])``.
     """
     stream = read_landed(spark, source, VIDEO_RESPONSES, files_per_trigger)
     rows = item_fields(stream, {"id": "id", "tags": "snippet.tags"}, keep=())
@@ -130,8 +131,8 @@ def start_videos_per_tag(
         F.count(F.lit(1)).alias("n_videos")
     )
     return (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(_snapshot_sink(out))
+        counts.writeStream.outputMode("update")
+        .foreachBatch(_changelog_sink(out))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -180,7 +181,7 @@ def _engagement_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState)
 def start_engagement_per_tag(
     spark: SparkSession, source: str, out: str, checkpoint: str, files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Keep per-tag engagement sums current as responses land (snapshots per batch).
+    """Keep per-tag engagement sums current as responses land; each batch appends changed tags.
 
     A video's state is its current record and its tag set, so a record landing
     later that wins the current-record rule replaces the earlier one.
@@ -201,13 +202,14 @@ def start_engagement_per_tag(
     )
     sums = deltas.groupBy("tags").agg(*[F.sum(n).cast("bigint").alias(n) for n in COUNTERS])
     return (
-        sums.writeStream.outputMode("complete")
-        .foreachBatch(_snapshot_sink(out))
+        sums.writeStream.outputMode("update")
+        .foreachBatch(_changelog_sink(out))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def read_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    return latest_snapshot(spark, out)
+def read_result(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
+    """The current result of a streaming aggregate written by ``_changelog_sink``."""
+    return read_current(spark, out, keys)

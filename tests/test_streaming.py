@@ -64,7 +64,7 @@ def test_videos_per_tag_stream_matches_batch(spark):
         lambda src, run: jobs.start_videos_per_tag(spark, src, f"{run}/out", f"{run}/chk", files_per_trigger=1),
     )
     batch = metrics.videos_per_tag(spark, tables_dir("odd"))
-    assert_same_rows(spark_rows(jobs.read_snapshot(spark, f"{run}/out")), spark_rows(batch))
+    assert_same_rows(spark_rows(jobs.read_result(spark, f"{run}/out", ["tags"])), spark_rows(batch))
 
 
 @pytest.mark.parametrize("per_trigger", [1, None])
@@ -75,4 +75,4 @@ def test_engagement_stream_matches_batch(spark, per_trigger):
         lambda src, run: jobs.start_engagement_per_tag(spark, src, f"{run}/out", f"{run}/chk", files_per_trigger=per_trigger),
     )
     batch = metrics.engagement_per_tag(spark, tables_dir("odd"))
-    assert_same_rows(spark_rows(jobs.read_snapshot(spark, f"{run}/out")), spark_rows(batch))
+    assert_same_rows(spark_rows(jobs.read_result(spark, f"{run}/out", ["tags"])), spark_rows(batch))
