@@ -10,10 +10,13 @@ from importlib import resources
 
 
 def reference_sql() -> dict[str, str]:
-    """query name -> SQL text for every reference query file."""
+    """query name -> SQL text: every reference query file, plus the stem-based queries."""
+    from tagscope.plans.sql.stemming import REFERENCE_SQL
+
     folder = resources.files(__name__)
-    return {
+    files = {
         entry.name[: -len(".sql")]: entry.read_text()
         for entry in folder.iterdir()
         if entry.name.endswith(".sql")
     }
+    return {**files, **REFERENCE_SQL}
