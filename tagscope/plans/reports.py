@@ -31,7 +31,8 @@ def export_report(
 
     Names are checked before anything runs: one invalid name raises
     ``InvalidMetricError`` and nothing is written.  The report is named after
-    its last metric unless ``report_name`` is given.  The shared inputs (video
+    its last metric unless ``report_name`` is given; a metric named twice is
+    written once.  The shared inputs (video
     facts and categories) are computed once per report and materialised.
     """
     metrics = list(metrics)
@@ -39,6 +40,7 @@ def export_report(
     if not metrics or invalid:
         raise InvalidMetricError(f"invalid metric names: {invalid or metrics}")
     name = report_name or metrics[-1]
+    metrics = list(dict.fromkeys(metrics))
     cols = [c for c in LAKE_METRIC_COLUMNS if c in lake.columns]
     scanned = lake.select(*cols)
     payload = ["duration", *COUNTER_COLUMNS]
