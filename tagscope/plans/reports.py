@@ -24,10 +24,17 @@ def report_table_path(out_dir: str, report_name: str, metric: str) -> str:
     return f"{out_dir.rstrip('/')}/{report_name}/{metric}"
 
 
+REPORT_FORMATS = ("parquet", "csv")
+
+
 def export_report(
-    lake: DataFrame, metrics: Sequence[str], out_dir: str, report_name: str | None = None
+    lake: DataFrame,
+    metrics: Sequence[str],
+    out_dir: str,
+    report_name: str | None = None,
+    fmt: str = "parquet",
 ) -> dict[str, str]:
-    """Compute ``metrics`` from the lake and write one Parquet table per metric.
+    """Compute ``metrics`` from the lake and write one table per metric (Parquet, or CSV with a header).
 
     Names are checked before anything runs: one invalid name raises
     ``InvalidMetricError`` and nothing is written.  The report is named after
@@ -35,6 +42,8 @@ def export_report(
     written once.  The shared inputs (video
     facts and categories) are computed once per report and materialised.
     """
+    if fmt not in REPORT_FORMATS:
+        raise ValueError(f"fmt must be one of {REPORT_FORMATS}")
     metrics = list(metrics)
     invalid = [m for m in metrics if m not in METRIC_NAMES]
     if not metrics or invalid:
@@ -51,7 +60,11 @@ def export_report(
     written = {}
     for metric in metrics:
         path = report_table_path(out_dir, name, metric)
-        compute_metric(metric, facts, categories).write.mode("errorifexists").parquet(path)
+        writer = compute_metric(metric, facts, categories).write.mode("errorifexists")
+        if fmt == "csv":
+            writer.option("header", "true").csv(path)
+        else:
+            writer.parquet(path)
         written[metric] = path
     return written
 

@@ -89,6 +89,9 @@ def test_export_report_rejects_invalid_names_and_writes_nothing(spark, store):
     assert set(written) == {"videos_per_tag", "category_with_most_videos"}
     table = spark.read.parquet(report_table_path(out, "category_with_most_videos", "videos_per_tag"))
     assert {r["tags"]: r["n_videos"] for r in table.collect()}["learning"] == 3
+    export_report(lake, ["tag_with_most_videos"], out, "as_csv", fmt="csv")
+    csv = spark.read.option("header", "true").csv(report_table_path(out, "as_csv", "tag_with_most_videos"))
+    assert [tuple(r) for r in csv.collect()] == [("learning", "3")]
 
 
 def test_search_index_path_matches_broadcast_path(spark):
