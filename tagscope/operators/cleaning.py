@@ -96,14 +96,8 @@ CLEAN_COLUMNS = [
 ]
 
 
-def clean_videos(
-    responses: DataFrame, marker: str = UNKNOWN_TAG, lineage: bool = False
-) -> DataFrame:
-    """The cleaned rows: one per (element, tag position, topic).
-
-    With ``lineage`` the rows also carry response_id and item_pos, which the
-    lake keeps so that the current-record rule can break its last ties.
-    """
+def clean_elements(responses: DataFrame) -> DataFrame:
+    """One row per element with the fields the cleaned rows need, tags and topics still lists."""
     fields = {
         "id": "id",
         "title": "snippet.title",
@@ -112,12 +106,21 @@ def clean_videos(
         "topics": "topicDetails.topicCategories",
         **{c: f"statistics.{n}" for c, n in zip(COUNTER_COLUMNS, COUNTERS)},
     }
-    rows = item_fields(responses, fields, keep=("response_id", "source_file"))
-    rows = rows.select(
+    return item_fields(responses, fields, keep=("response_id", "source_file"))
+
+
+def explode_clean(
+    elements: DataFrame, marker: str = UNKNOWN_TAG, lineage: bool = False, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Cleaned rows from ``clean_elements`` rows: one per (element, tag position, topic).
+
+    ``extra`` columns (for example categories joined per element) ride along.
+    """
+    rows = elements.select(
         "*", F.posexplode_outer("tags").alias("tag_pos", "__tag")
     ).select("*", F.explode_outer("topics").alias("topic"))
     parts = duration_parts(F.col("duration_iso"))
-    out = rows.select(
+    return rows.select(
         "id",
         "title",
         "duration_iso",
@@ -131,8 +134,19 @@ def clean_videos(
         parts["duration"].alias("duration"),
         *[counter_value(F.col(c)).alias(c) for c in COUNTER_COLUMNS],
         *(["response_id", "item_pos"] if lineage else []),
+        *extra,
     )
-    return out
+
+
+def clean_videos(
+    responses: DataFrame, marker: str = UNKNOWN_TAG, lineage: bool = False
+) -> DataFrame:
+    """The cleaned rows: one per (element, tag position, topic).
+
+    With ``lineage`` the rows also carry response_id and item_pos, which the
+    lake keeps so that the current-record rule can break its last ties.
+    """
+    return explode_clean(clean_elements(responses), marker, lineage)
 
 
 def response_status(responses: DataFrame) -> DataFrame:

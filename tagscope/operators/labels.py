@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagscope.operators.cleaning import clean_elements, explode_clean
+
 CANDIDATES = 4
 
 
@@ -82,6 +84,17 @@ def categorize_videos(clean_rows: DataFrame, categories: DataFrame) -> DataFrame
     return clean_rows.join(categories, "id", "left")
 
 
+def categorize_elements(responses: DataFrame, categories: DataFrame, lineage: bool = True) -> DataFrame:
+    """The same rows as ``categorize_videos(clean_videos(responses), categories)``, built cheaper.
+
+    Categories are joined to element rows before their tags and topics are
+    exploded, so the shuffle on id moves one row per element and category
+    instead of one per (element, tag, topic, category).
+    """
+    joined = clean_elements(responses).join(categories, "id", "left")
+    return explode_clean(joined, lineage=lineage, extra=("category_code", "category"))
+
+
 def named_categories(categories: DataFrame) -> DataFrame:
     """id, category for labelled clusters only (null labels dropped)."""
     return categories.where(F.col("category").isNotNull()).select("id", "category").distinct()

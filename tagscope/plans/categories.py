@@ -67,11 +67,8 @@ def video_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def categorize_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned rows left-joined to each video's categories."""
-    from tagscope.operators.cleaning import clean_videos
-
     cats = _categorization(spark, tables_dir).video_categories
-    clean = clean_videos(tables.video_responses(spark, tables_dir))
-    return labels.categorize_videos(clean, cats)
+    return labels.categorize_elements(tables.video_responses(spark, tables_dir), cats, lineage=False)
 
 
 def _category_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -9,7 +9,7 @@ from tagscope.errors import InvalidMetricError
 from tagscope.operators.categorize import categorize
 from tagscope.operators.cleaning import clean_videos
 from tagscope.operators.elements import item_fields
-from tagscope.operators.labels import categorize_videos
+from tagscope.operators.labels import categorize_elements
 from tagscope.operators.metrics import CLASSIFY_METRICS, CLASSIFY_REPORT
 from tagscope.operators.search import raw_hits
 from tagscope.plans.reports import export_report, report_requests, report_table_path
@@ -70,13 +70,14 @@ def preprocess(store: StageStore, responses: DataFrame, stop_words: DataFrame, m
 
     Cleaned rows are written as the preprocessed stage first; categories are
     computed from the landed tags; the lake is the cleaned rows left-joined to
-    each video's (category_code, category) pairs.
+    each video's (category_code, category) pairs.  The lake joins categories
+    per element before exploding tags and topics, which gives the same rows
+    with a far smaller shuffle.
     """
     store.refresh(clean_videos(responses, lineage=True), Stage.PREPROCESSED)
-    cleaned = store.scan_processed(Stage.PREPROCESSED)
     records = item_fields(responses, {"id": "id", "tags": "snippet.tags"}, keep=())
     cats = categorize(records, stop_words, method=method).video_categories
-    store.refresh(categorize_videos(cleaned, cats), Stage.LAKE)
+    store.refresh(categorize_elements(responses, cats), Stage.LAKE)
     return store.scan_processed(Stage.LAKE)
 
 
