@@ -54,7 +54,8 @@ def _normalized_requests(requests: DataFrame) -> DataFrame:
         F.coalesce("max_per_request", F.lit(DEFAULT_PAGE_SIZE)),
     )
     cap = F.coalesce("max_results", F.lit(DEFAULT_MAX_RESULTS))
-    kept = F.ceil(cap / page) * page
+    # A zero or negative cap or page size asks for nothing.
+    kept = F.when(page > 0, F.ceil(cap / page) * page).otherwise(F.lit(0))
     return requests.where(F.col("keyword").isNotNull()).select(
         "request_id",
         F.lower("keyword").alias("needle"),

@@ -98,9 +98,13 @@ def test_search_index_path_matches_broadcast_path(spark):
     folder = tables_dir("odd")
     videos = search.catalog(video_records(tables.video_responses(spark, folder)))
     requests = tables.search_requests(spark, folder)
-    extra = spark.createDataFrame([(9001, "", 3, None, None), (9002, "PY", None, 2, None)], requests.schema)
+    extra = spark.createDataFrame(
+        [(9001, "", 3, None, None), (9002, "PY", None, 2, None), (9003, "a", 0, 5, None), (9004, "a", 5, 0, None)],
+        requests.schema,
+    )
     requests = requests.unionByName(extra)
     broadcast = spark_rows(search.search_catalog(videos, requests))
     indexed = spark_rows(search.search_catalog(videos, requests, broadcast_limit=0))
     assert broadcast == indexed
     assert sum(1 for r in broadcast if r[0] == 9001) == 3
+    assert not any(r[0] in (9003, 9004) for r in broadcast)
