@@ -5,6 +5,10 @@ whose value changed.  Each batch is appended as its own folder tagged with
 the batch id; the current table is the newest row per key.  Writes therefore
 grow with the changes, not with the table, and a replayed batch appends the
 same rows again, which the newest-row rule reads the same way.
+
+``compact`` writes the current table as a *base* batch; readers start from
+the newest committed base, so the log they read stays short.  Earlier
+folders are left in place, never deleted.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ def append_changes(df: DataFrame, folder: str, batch_id: int) -> str:
 
 
 def committed_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Committed batch folders from the newest base on, oldest first."""
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(folder)
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -32,7 +37,9 @@ def committed_folders(spark: SparkSession, folder: str) -> list[str]:
         return []
     names = sorted(s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory())
     root = folder.rstrip("/")
-    return [f"{root}/{n}" for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{n}/_SUCCESS"))]
+    done = [n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{n}/_SUCCESS"))]
+    start = max((i for i, n in enumerate(done) if "-base-" in n), default=0)
+    return [f"{root}/{n}" for n in done[start:]]
 
 
 def read_current(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
@@ -44,3 +51,13 @@ def read_current(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataF
     values = [c for c in changes.columns if c not in (*keys, BATCH)]
     newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("__v"))
     return newest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
+
+
+def compact(spark: SparkSession, folder: str, keys: Sequence[str]) -> str:
+    """Write the current table as a base batch carrying the newest batch id; return its path."""
+    current = read_current(spark, folder, keys)
+    paths = committed_folders(spark, folder)
+    newest = max(int(p.rsplit("/", 1)[1].split("-", 1)[0]) for p in paths)
+    path = f"{folder.rstrip('/')}/{newest:020d}-base-{uuid.uuid4().hex[:12]}"
+    current.withColumn(BATCH, F.lit(newest).cast("bigint")).write.mode("errorifexists").parquet(path)
+    return path

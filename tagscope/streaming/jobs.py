@@ -14,7 +14,7 @@ from tagscope.functions.counters import counter_value
 from tagscope.functions.durations import duration_seconds
 from tagscope.operators.elements import UNKNOWN_TAG, item_fields
 from tagscope.schemas import COUNTER_COLUMNS, COUNTERS, SEARCH_PAGES, VIDEO_RESPONSES
-from tagscope.sources.changelog import append_changes, read_current
+from tagscope.sources.changelog import append_changes, compact, read_current
 
 
 def read_landed(
@@ -213,3 +213,8 @@ def start_engagement_per_tag(
 def read_result(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     """The current result of a streaming aggregate written by ``_changelog_sink``."""
     return read_current(spark, out, keys)
+
+
+def compact_result(spark: SparkSession, out: str, keys: list[str]) -> str:
+    """Fold a streaming aggregate's change log into a base batch (safe while the stream runs)."""
+    return compact(spark, out, keys)

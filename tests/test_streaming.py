@@ -65,6 +65,9 @@ def test_videos_per_tag_stream_matches_batch(spark):
     )
     batch = metrics.videos_per_tag(spark, tables_dir("odd"))
     assert_same_rows(spark_rows(jobs.read_result(spark, f"{run}/out", ["tags"])), spark_rows(batch))
+    # After compaction the reader starts from the base batch and sees the same table.
+    jobs.compact_result(spark, f"{run}/out", ["tags"])
+    assert_same_rows(spark_rows(jobs.read_result(spark, f"{run}/out", ["tags"])), spark_rows(batch))
 
 
 @pytest.mark.parametrize("per_trigger", [1, None])
