@@ -98,3 +98,8 @@ def categorize_elements(responses: DataFrame, categories: DataFrame, lineage: bo
 def named_categories(categories: DataFrame) -> DataFrame:
     """id, category for labelled clusters only (null labels dropped)."""
     return categories.where(F.col("category").isNotNull()).select("id", "category").distinct()
+
+
+def category_sizes(categories: DataFrame) -> DataFrame:
+    """category, n_videos: distinct videos in each labelled category."""
+    return named_categories(categories).groupBy("category").agg(F.count(F.lit(1)).alias("n_videos"))

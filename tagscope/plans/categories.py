@@ -65,6 +65,11 @@ def video_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _categorization(spark, tables_dir).video_categories
 
 
+def category_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct videos in each labelled category."""
+    return labels.category_sizes(_categorization(spark, tables_dir).video_categories)
+
+
 def categorize_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned rows left-joined to each video's categories."""
     cats = _categorization(spark, tables_dir).video_categories

@@ -382,3 +382,9 @@ PREPROCESS_TO_LAKE = (
 )
 
 REFERENCE_SQL["preprocess_to_lake"] = PREPROCESS_TO_LAKE
+
+CATEGORY_SIZES = _LABELS + """
+SELECT category, count(DISTINCT id) AS n_videos FROM video_categories WHERE category IS NOT NULL GROUP BY category
+"""
+
+REFERENCE_SQL["category_sizes"] = CATEGORY_SIZES
