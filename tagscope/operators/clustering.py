@@ -122,6 +122,24 @@ def mllib_clusters(
     return out
 
 
+def mllib_elbow_costs(
+    video_stems: DataFrame, k_min: int = 2, k_max: int = 10, seed: int = 1, max_iter: int = 20
+) -> DataFrame:
+    """k, cost: MLlib k-means training cost (squared distances) for each k in [k_min, k_max].
+
+    One fit per k over the same cached points; the k costs are returned as a
+    small table of k_max - k_min + 1 rows.
+    """
+    points, _ = stem_points(video_stems)
+    points = points.persist()
+    costs = []
+    for k in range(k_min, k_max + 1):
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", solver="row").fit(points)
+        costs.append((k, float(model.summary.trainingCost)))
+    points.unpersist()
+    return video_stems.sparkSession.createDataFrame(costs, "k int, cost double")
+
+
 def clustering_cost(clusters: DataFrame) -> DataFrame:
     """total squared distance of the points to their cluster means (one row: cost)."""
     per_stem = clusters.groupBy("category_code", "stem").agg(F.count(F.lit(1)).alias("n"))

@@ -40,6 +40,11 @@ def elbow_cost_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clustering.elbow_costs(_stems(spark, tables_dir))
 
 
+def elbow_cost_mllib(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MLlib k-means cost of the stem clustering for k = 2..10."""
+    return clustering.mllib_elbow_costs(_stems(spark, tables_dir))
+
+
 def videos_per_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct videos per cluster code."""
     return clustering.videos_per_cluster(cluster_terms(spark, tables_dir))

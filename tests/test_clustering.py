@@ -85,6 +85,14 @@ def test_mllib_clusters_obey_cost_law(stems):
     assert _cost(assign) <= 1.05 * _cost(_frequency_rule(rows, 4)) + 1e-9
 
 
+def test_mllib_elbow_costs_are_bounded(stems):
+    df, rows = stems
+    costs = {r["k"]: r["cost"] for r in clustering.mllib_elbow_costs(df, 2, 5).collect()}
+    one_cluster = _cost({key: 0 for key in rows})
+    assert set(costs) == {2, 3, 4, 5}
+    assert all(0 <= c <= one_cluster + 1e-6 for c in costs.values())
+
+
 def test_mllib_with_fewer_points_than_k(spark):
     df = spark.createDataFrame([("a", "learn"), ("b", "learn"), ("c", "x")], "id string, stem string")
     got = {r["id"]: r["category_code"] for r in clustering.mllib_clusters(df, 4, seeds=(1,)).collect()}
