@@ -15,7 +15,7 @@ vectors themselves, for when documents are not single words.
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.feature import CountVectorizer, HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,19 +90,41 @@ def elbow_costs(video_stems: DataFrame, k_min: int = 2, k_max: int = 10) -> Data
     return prefix.where(F.col("k").between(k_min, k_max)).select("k", cost.cast("double").alias("cost"))
 
 
-def stem_points(video_stems: DataFrame, vocab_size: int = 1 << 30) -> tuple[DataFrame, object]:
-    """(id, stem, features) with unit vectors for stems of 2+ letters, zero vectors otherwise."""
+VECTORIZERS = ("count", "hash")
+
+
+def stem_points(
+    video_stems: DataFrame, vectorizer: str = "count", vocab_size: int = 1 << 30, hash_features: int = 1 << 20
+) -> tuple[DataFrame, object]:
+    """(id, stem, features) with unit vectors for stems of 2+ letters, zero vectors otherwise.
+
+    ``count`` indexes every distinct stem exactly; its fitted vocabulary is
+    held by the driver, as MLlib's CountVectorizer does.  ``hash`` keeps no
+    vocabulary at all (HashingTF into ``hash_features`` dimensions), at the
+    price of collisions that make two stems one point; k-means centres are
+    dense, so each costs ``hash_features`` doubles.
+    """
+    if vectorizer not in VECTORIZERS:
+        raise ValueError(f"vectorizer must be one of {VECTORIZERS}")
     docs = video_stems.select(
         "id", "stem", F.when(F.length("stem") >= 2, F.array("stem")).otherwise(F.array().cast("array<string>")).alias("terms")
     )
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=vocab_size, minDF=1.0).fit(docs)
-    counted = vectorizer.transform(docs)
+    if vectorizer == "count":
+        model = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=vocab_size, minDF=1.0).fit(docs)
+        counted = model.transform(docs)
+    else:
+        model = HashingTF(inputCol="terms", outputCol="counts", numFeatures=hash_features)
+        counted = model.transform(docs)
     unit = Normalizer(inputCol="counts", outputCol="features", p=2.0).transform(counted)
-    return unit.select("id", "stem", "features"), vectorizer
+    return unit.select("id", "stem", "features"), model
 
 
 def mllib_clusters(
-    video_stems: DataFrame, k: int = DEFAULT_K, seeds: tuple[int, ...] = (1, 2, 3, 4, 5), max_iter: int = 50
+    video_stems: DataFrame,
+    k: int = DEFAULT_K,
+    seeds: tuple[int, ...] = (1, 2, 3, 4, 5),
+    max_iter: int = 50,
+    vectorizer: str = "count",
 ) -> DataFrame:
     """id, stem, category_code from MLlib k-means, keeping the lowest-cost of several seeds.
 
@@ -110,7 +132,7 @@ def mllib_clusters(
     which converges to worse optima.  The ``row`` solver tolerates fewer
     distinct points than k.
     """
-    points, _ = stem_points(video_stems)
+    points, _ = stem_points(video_stems, vectorizer)
     points = points.persist()
     best, best_cost = None, None
     for seed in seeds:

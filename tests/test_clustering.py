@@ -93,6 +93,14 @@ def test_mllib_elbow_costs_are_bounded(stems):
     assert all(0 <= c <= one_cluster + 1e-6 for c in costs.values())
 
 
+def test_mllib_hashed_vectors_obey_cost_law(stems):
+    df, rows = stems
+    got = clustering.mllib_clusters(df, 4, seeds=(1, 2), vectorizer="hash").collect()
+    assign = {(r["id"], r["stem"]): r["category_code"] for r in got}
+    assert set(assign) == set(rows)
+    assert _cost(assign) <= 1.05 * _cost(_frequency_rule(rows, 4)) + 1e-9
+
+
 def test_mllib_with_fewer_points_than_k(spark):
     df = spark.createDataFrame([("a", "learn"), ("b", "learn"), ("c", "x")], "id string, stem string")
     got = {r["id"]: r["category_code"] for r in clustering.mllib_clusters(df, 4, seeds=(1,)).collect()}

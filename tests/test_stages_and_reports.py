@@ -108,3 +108,19 @@ def test_search_index_path_matches_broadcast_path(spark):
     assert broadcast == indexed
     assert sum(1 for r in broadcast if r[0] == 9001) == 3
     assert not any(r[0] in (9003, 9004) for r in broadcast)
+
+
+def test_classify_report_tables_equal_the_category_metrics(spark):
+    from tagscope.plans import categories, jobs
+
+    folder = tables_dir("sf0.01")
+    manifest = {r["metric_name"]: r for r in jobs.classify_videos_report(spark, folder).collect()}
+    assert set(manifest) == {
+        "videos_per_category", "category_with_most_videos", "category_with_least_videos",
+        "avg_video_duration_per_category", "most_video_time_category", "least_video_time_category",
+    }
+    for name, row in manifest.items():
+        assert row["report_name"] == "classify_videos_metrics"
+        written = spark.read.parquet(row["path"])
+        assert written.count() == row["n_rows"]
+        assert_same_rows(spark_rows(written), spark_rows(getattr(categories, name)(spark, folder)))
