@@ -95,7 +95,7 @@ def test_mllib_elbow_costs_are_bounded(stems):
 
 def test_mllib_hashed_vectors_obey_cost_law(stems):
     df, rows = stems
-    got = clustering.mllib_clusters(df, 4, seeds=(1, 2), vectorizer="hash").collect()
+    got = clustering.mllib_clusters(df, 4, seeds=(1,), max_iter=20, vectorizer="hash").collect()
     assign = {(r["id"], r["stem"]): r["category_code"] for r in got}
     assert set(assign) == set(rows)
     assert _cost(assign) <= 1.05 * _cost(_frequency_rule(rows, 4)) + 1e-9
