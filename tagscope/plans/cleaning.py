@@ -11,6 +11,23 @@ from tagscope.sources import tables
 from tagscope.sources.stages import Stage, StageStore
 
 
+def scan_video_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed detail response, read with the declared nested schema."""
+    return tables.read_table(spark, tables_dir, "video_responses")
+
+
+def write_raw_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the detail responses as raw nested JSON records and read the landing back.
+
+    The records are appended as a new batch of files; earlier landed files
+    are never rewritten.  Timestamps keep their microseconds.
+    """
+    responses = tables.read_table(spark, tables_dir, "video_responses")
+    store = StageStore(spark, new_run_folder(spark, "write_raw_json"))
+    store.append(responses, Stage.VIDEO_RESPONSES, fmt="json")
+    return store.read(Stage.VIDEO_RESPONSES)
+
+
 def unnest_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per video element of every landed response."""
     return cleaning.unnest_items(tables.video_responses(spark, tables_dir))
