@@ -77,3 +77,13 @@ def test_distinct_video_stems_matches_brute_force(spark, folder):
             first[key] = (order, r["token"])
     got = {(r["id"], r["stem"]): r["token"] for r in text.distinct_video_stems(spark, folder).collect()}
     assert got == {k: v[1] for k, v in first.items()}
+
+
+def test_lake_joins_categories_before_exploding_tags(spark, folder):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(categories.categorize_videos(spark, folder))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    join = plan.index("SortMergeJoin")
+    assert plan.index("Generate explode(topics") < join and plan.index("Generate posexplode(tags") < join
