@@ -87,3 +87,17 @@ def test_golden_categories_do_not_depend_on_partitioning(spark):
     other = categorize(item_fields(responses.repartition(7), {"id": "id", "tags": "snippet.tags"}, keep=()),
                        golden_stop_words(spark))
     assert spark_rows(one.video_categories) == spark_rows(other.video_categories)
+
+
+def test_one_video_holding_a_third_of_all_rows_changes_nothing(spark):
+    from tagscope.operators.videos import dedup_videos
+
+    responses = tables.read_table(spark, tables_dir("odd"), "video_responses")
+    hot = responses.where(F.size("items") > 0).orderBy("response_id").limit(1)
+    copies = hot.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(1500)))).drop("copy")
+    skewed = responses.unionByName(copies).repartition(8)
+    assert _all_tag_metrics(skewed) == _all_tag_metrics(responses)
+    hot_id = hot.select(F.col("items")[0]["id"]).first()[0]
+    before = dedup_videos(video_records(responses)).where(F.col("id") == hot_id).first()["n_records"]
+    after = dedup_videos(video_records(skewed)).where(F.col("id") == hot_id).first()["n_records"]
+    assert after == before + 1500
