@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagscope.llm.tables import words_of
+from tagscope.session import materialize
 
 #: A line is boilerplate if more than this many different texts of one host carry it.
 MAX_TEXTS_WITH_LINE = 10
@@ -110,7 +111,8 @@ def judge(docs: DataFrame, max_texts: int = MAX_TEXTS_WITH_LINE, min_share_left:
     lines leave at least ``min_share_left`` of its words.  Null texts fail.  A
     null source is a host of its own; rows without doc_id lose no lines.
     """
-    rows = measured(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")).drop("text")
+    # Written once: a filter pushed into the measures would compute their steps anew for every mention.
+    rows = materialize(measured(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")).drop("text"), "quality")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     lost = boilerplate_lines(docs, max_texts).select("doc_id", "n_line_words").withColumnRenamed("doc_id", "_id")
     left = F.col("n_words") - F.coalesce("n_line_words", F.lit(0)) >= min_share_left * F.col("n_words")
