@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tagscope") -> SparkSession:
@@ -70,8 +71,15 @@ def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
     This cuts the lineage like ``checkpoint()`` but runs the plan once (an
     eager checkpoint computes it twice), and the re-read table carries its
     true size, so later joins can be planned on it.  The table lives in the
-    shared folder, so it survives the loss of any executor.
+    shared folder, so it survives the loss of any executor.  The plan's own
+    shuffle files are removed once it is written.
     """
     path = new_run_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP_CONF, "false")
+    conf.set(_SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_SHUFFLE_CLEANUP_CONF, before)
     return df.sparkSession.read.parquet(path)
