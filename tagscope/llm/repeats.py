@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagscope.llm.hashing import blocks, signed, window_hashes, word_hashes
+from tagscope.session import materialize
 
 WINDOW_WORDS = 13
 
@@ -29,45 +30,37 @@ def levels(window: int) -> list[int]:
     return out
 
 
-def _anchors(words: np.ndarray, first: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the smallest-hash short window inside every wanted window starts, and all short hashes."""
-    short = window_hashes(words, first)
-    span = window - first + 1
-    n = len(words) - window + 1
-    best = np.arange(n)
-    least = short[:n].copy()
-    for k in range(1, span):
-        other = short[k : n + k]
-        better = other < least
-        least[better] = other[better]
-        best[better] = np.flatnonzero(better) + k
-    return best, short
-
-
 def tested_windows(words: np.ndarray, length: int, window: int) -> np.ndarray:
-    """The hash that each wanted window of a document is tested by at a level.
+    """The hash that each wanted window of a run of words is tested by at a level.
 
     It belongs to the run of ``length`` words around the wanted window's
-    anchor, shifted to lie inside the wanted window; its place depends on the
-    wanted window's words alone.
+    anchor, its short window with the smallest hash, shifted to lie inside the
+    wanted window.  So its place depends on the wanted window's words alone.
     """
-    if len(words) < window:
+    n = len(words) - window + 1
+    if n <= 0:
         return np.zeros(0, np.uint64)
     if length == window:
         return window_hashes(words, window)
     first = levels(window)[0]
-    anchor, short = _anchors(words, first, window)
+    short = window_hashes(words, first)
+    least, offset = short[:n].copy(), np.zeros(n, np.int64)
+    for k in range(1, window - first + 1):
+        other = short[k : n + k]
+        np.putmask(offset, other < least, k)
+        np.minimum(least, other, out=least)
     if length == first:
-        return short[anchor]
-    begin = np.arange(len(anchor))
-    return window_hashes(words, length)[np.clip(anchor - (length - first) // 2, begin, begin + window - length)]
+        return least
+    return window_hashes(words, length)[np.arange(n) + np.clip(offset - (length - first) // 2, 0, window - length)]
 
 
-def _documents(part: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+def _documents(part: pa.RecordBatch, window: int, *lengths: int) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Each row and the tested windows of its text at each of ``lengths``."""
     words, counts = word_hashes(part.column("text"))
+    tested = [signed(tested_windows(words, length, window)) for length in lengths]
     at = 0
     for row, n in enumerate(counts.tolist()):
-        yield row, words[at : at + n]
+        yield row, [hashes[at : at + max(0, n - window + 1)] for hashes in tested]
         at += n
 
 
@@ -84,18 +77,17 @@ def _windows(length: int, before: int | None, window: int):
             for part in blocks(batch, "text"):
                 ids = part.column("doc_id").to_numpy()
                 hashes, owners = [], []
-                for row, words in _documents(part):
-                    own = tested_windows(words, length, window)
-                    if before is not None:
+                for row, (own, *shorter) in _documents(part, window, length, *([] if before is None else [before])):
+                    if shorter:
                         repeated = _repeated(part, row)
                         if repeated is None:
                             continue
-                        own = own[np.isin(signed(tested_windows(words, before, window)), repeated)]
+                        own = own[np.isin(shorter[0], repeated)]
                     own = np.unique(own)
                     hashes.append(own)
                     owners.append(np.full(len(own), ids[row]))
                 if hashes:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(owners)), pa.array(signed(np.concatenate(hashes)))], ["doc_id", "hash"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(owners)), pa.array(np.concatenate(hashes))], ["doc_id", "hash"])
 
     return run
 
@@ -106,12 +98,12 @@ def _remove(window: int):
             for part in blocks(batch, "text"):
                 texts = part.column("text").to_pylist()
                 rows = []
-                for row, hashes in _documents(part):
+                for row, (hashes,) in _documents(part, window, window):
                     text = texts[row]
                     words = (text or "").encode().split()
                     repeated = _repeated(part, row)
                     if repeated is not None:
-                        hit = np.isin(signed(window_hashes(hashes, window)), repeated)
+                        hit = np.isin(hashes, repeated)
                         change = np.zeros(len(words) + 1, np.int64)
                         change[: len(hit)] += hit
                         change[window : window + len(hit)] -= hit
@@ -141,8 +133,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     document and are all returned; rows without a doc_id are left out.
 
     Each level counts windows with partial aggregates and meets them with the
-    documents again by a join that splits hot windows.  All levels share one
-    shuffle of the texts.
+    documents again by a join that splits hot windows; its result is written, so that its
+    shuffles can go before the next level begins.
     """
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     found = None
@@ -154,7 +146,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         hits = windows.join(shared.select("hash", "least"), "hash")
         if length == window:
             hits = hits.where("least < doc_id")
-        found = hits.groupBy("doc_id").agg(F.collect_set("hash").alias("repeated"))
+        found = materialize(hits.groupBy("doc_id").agg(F.collect_set("hash").alias("repeated")), "repeats")
         before = length
     return source.join(found, "doc_id", "left").mapInArrow(
         _remove(window), "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
