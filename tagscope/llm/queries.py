@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagscope.llm import bpe, line_quality, mixing, near_duplicates, repeats, sharding, token_store
+from tagscope.llm import bpe, language, line_quality, mixing, near_duplicates, repeats, sharding, token_store, toxicity
 from tagscope.llm.tables import read_table
 from tagscope.session import new_run_folder
 
@@ -20,6 +20,14 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix_sources(read_table(spark, tables_dir, "documents"))
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """doc_id, held_out, lang_pred, score; the model learns only from documents that are not held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language.fit(docs.where(~language.held_out(F.col("doc_id"))))
+    found = language.identify(docs, model)
+    return found.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """doc_id, n_tokens, ids_sha256, decoded_sha256: byte-pair encoding of every text and its way back."""
     encoded = bpe.encode_and_decode(read_table(spark, tables_dir, "documents"), bpe.vocabulary_path())
@@ -49,3 +57,11 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shards.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """doc_id, toxic and a chance for each category of ``labels``, for every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    model = toxicity.fit(docs, labels, ["low_quality", "toxic"])
+    return toxicity.score(docs, model).select("doc_id", (F.col("toxic") >= 0.7).alias("toxic"), "low_quality", F.col("toxic").alias("toxicity"))
