@@ -18,7 +18,7 @@ LEADING_PATTERN = r"^P(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?)?"
 # Whole match: P, optional days, optional T part with at least one of H, M, S.
 FULL_PATTERN = (
     r"^P(?=[0-9]|T[0-9])(?:([0-9]+)D)?"
-    r"(?:T(?=[0-9])(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+(?:\.[0-9]+)?)S)?)?$"
+    r"(?:T(?=[0-9])(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+(?:\.[0-9]+)?)S)?)?\z"
 )
 
 

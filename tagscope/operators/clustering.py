@@ -123,7 +123,7 @@ def mllib_clusters(
     video_stems: DataFrame,
     k: int = DEFAULT_K,
     seeds: tuple[int, ...] = (1, 2, 3, 4, 5),
-    max_iter: int = 50,
+    max_iter: int = 1000,
     vectorizer: str = "count",
 ) -> DataFrame:
     """id, stem, category_code from MLlib k-means, keeping the lowest-cost of several seeds.
@@ -145,7 +145,7 @@ def mllib_clusters(
 
 
 def mllib_elbow_costs(
-    video_stems: DataFrame, k_min: int = 2, k_max: int = 10, seed: int = 1, max_iter: int = 20
+    video_stems: DataFrame, k_min: int = 2, k_max: int = 10, seed: int = 1, max_iter: int = 1000
 ) -> DataFrame:
     """k, cost: MLlib k-means training cost (squared distances) for each k in [k_min, k_max].
 

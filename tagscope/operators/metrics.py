@@ -99,7 +99,7 @@ def approx_videos_per_tag(tag_rows: DataFrame, rsd: float = 0.02) -> DataFrame:
     )
 
 
-def approx_top_tags(tag_rows: DataFrame, n: int = 100, rsd: float = 0.02) -> DataFrame:
+def approx_top_tags(tag_rows: DataFrame, n: int = 100, rsd: float = 0.008) -> DataFrame:
     """The ``n`` tags with the largest estimated video counts."""
     return approx_videos_per_tag(tag_rows, rsd).orderBy(F.desc("n_videos"), F.asc("tags")).limit(n)
 

@@ -1,13 +1,8 @@
 """Search hits, detail lookup and keyword search over the video catalog.
 
 The keyword search matches a request's keyword as a substring of a video's
-lower-cased title or tags.  Substring tests cannot be an equi-join, so the
-request table, a small control table, is broadcast to every task that holds
-videos; its row count is checked first, and past the limit the search uses an
-exact substring index instead (every substring of each text with a length
-some keyword has, equi-joined to the keywords).  Ranking keeps only the top
-rows per request: the window filter uses a literal bound, so Spark cuts each
-task's rows per request before the shuffle.
+lower-cased title or tags: an equi-join on the keyword's first characters
+finds the texts in which the whole keyword is then looked for.
 """
 
 from __future__ import annotations
@@ -20,7 +15,10 @@ from tagscope.operators.videos import current_records, element_tags
 
 DEFAULT_MAX_RESULTS = 100
 DEFAULT_PAGE_SIZE = 25
-BROADCAST_REQUESTS = 10_000
+#: Characters of a keyword that texts are joined on.
+_START = 3
+#: Parts in which a keyword's matches are ranked first.
+_PARTS = 256
 
 
 def extract_video_ids(pages: DataFrame) -> DataFrame:
@@ -64,64 +62,52 @@ def _normalized_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _matches_by_broadcast(videos: DataFrame, requests: DataFrame) -> DataFrame:
-    hay_title = F.lower(F.coalesce("title", F.lit("")))
-    cond = F.contains(hay_title, F.col("needle")) | F.exists(
-        F.coalesce("tags", F.array().cast("array<string>")), lambda t: F.contains(F.lower(t), F.col("needle"))
-    )
-    return videos.join(F.broadcast(requests), cond, "inner")
-
+def _matches(videos: DataFrame, needles: DataFrame) -> DataFrame:
+    """id, view_count, needle for every video whose lower-cased title or a tag contains the needle.
 
-def _matches_by_index(videos: DataFrame, requests: DataFrame) -> DataFrame:
-    """Exact substring matches through an index of substrings at the keywords' lengths.
-
-    Each lower-cased title and tag yields its distinct substrings of every
-    length some keyword has (the empty keyword yields the empty string), and
-    those are equi-joined to the keywords.
+    Texts are joined to needles on their first three characters (fewer for
+    shorter needles), and the whole needle is looked for only there.  The
+    empty needle meets every video once.
     """
-    lengths = requests.select(F.length("needle").alias("len")).distinct()
     texts = videos.select(
-        "id",
-        F.explode(
-            F.concat(
-                F.array(F.lower(F.coalesce("title", F.lit("")))),
-                F.transform(F.coalesce("tags", F.array().cast("array<string>")), F.lower),
-            )
-        ).alias("text"),
-    ).where(F.col("text").isNotNull())
-    grams = F.when(F.col("len") == 0, F.array(F.lit(""))).otherwise(
-        F.expr("transform(sequence(1, length(text) - len + 1), i -> substring(text, i, len))")
+        "id", "view_count",
+        F.explode(F.concat(F.array(F.coalesce("title", F.lit(""))), F.coalesce("tags", F.array().cast("array<string>")))).alias("text"),
+    ).select("id", "view_count", F.lower("text").alias("text"))
+    starts = F.transform(
+        F.array(*[F.lit(n) for n in range(1, _START + 1)]),
+        lambda n: F.transform(F.sequence(F.lit(1), F.length("text")), lambda i: F.substring("text", i, n)),
     )
-    index = (
-        texts.join(F.broadcast(lengths), F.length("text") >= F.col("len"))
-        .select("id", F.explode(grams).alias("needle"))
+    starts = F.when(F.length("text") > 0, F.array_distinct(F.flatten(starts)))
+    found = (
+        texts.select("id", "view_count", "text", F.explode(starts).alias("start"))
+        .join(needles.where("needle != ''").withColumn("start", F.substring("needle", 1, _START)), "start")
+        .where(F.contains("text", "needle"))
+        .select("id", "view_count", "needle")
         .distinct()
     )
-    matched = index.join(requests, "needle").select("id", "request_id").distinct()
-    return videos.join(matched, "id").join(requests, "request_id")
+    return found.unionByName(videos.select("id", "view_count", F.lit("").alias("needle")))
 
 
-def search_catalog(
-    videos: DataFrame, requests: DataFrame, broadcast_limit: int = BROADCAST_REQUESTS
-) -> DataFrame:
+def search_catalog(videos: DataFrame, requests: DataFrame) -> DataFrame:
     """request_id, rank, page_no, video_id for the kept matches of each search request.
 
     ``videos`` is the catalog (id, title, tags, view_count); ``requests`` has
     request_id, keyword, max_results, max_per_request.  Matches rank by
     view_count descending (nulls last), then id; each request keeps its cap
     rounded up to whole pages.
+
+    Every distinct keyword is searched once.  Its matches are cut to the
+    largest wanted number in many parts before they are ranked together, so no
+    keyword's matches all meet in one task.
     """
     reqs = _normalized_requests(requests)
-    bounds = reqs.agg(F.count(F.lit(1)).alias("n"), F.max("keep").alias("keep")).first()
-    if not bounds["n"]:
-        return videos.sparkSession.createDataFrame([], "request_id bigint, rank int, page_no int, video_id string")
-    if bounds["n"] <= broadcast_limit:
-        matches = _matches_by_broadcast(videos, reqs)
-    else:
-        matches = _matches_by_index(videos, reqs)
-    order = Window.partitionBy("request_id").orderBy(F.desc_nulls_last("view_count"), F.asc("id"))
-    ranked = matches.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= F.lit(int(bounds["keep"])))
-    kept = ranked.where(F.col("rank") <= F.col("keep"))
+    needles = reqs.groupBy("needle").agg(F.max("keep").alias("most")).where(F.col("most") > 0)
+    matches = _matches(videos, needles.select("needle")).join(needles, "needle")
+    order = [F.desc_nulls_last("view_count"), F.asc("id")]
+    parts = Window.partitionBy("needle", F.pmod(F.xxhash64("id"), F.lit(_PARTS))).orderBy(*order)
+    best = matches.withColumn("rank", F.row_number().over(parts)).where(F.col("rank") <= F.col("most"))
+    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("needle").orderBy(*order)))
+    kept = ranked.select("needle", "id", "rank").join(reqs, "needle").where(F.col("rank") <= F.col("keep"))
     return kept.select(
         "request_id",
         F.col("rank").cast("int").alias("rank"),

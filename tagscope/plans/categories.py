@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagscope.operators import clustering, labels, metrics
 from tagscope.operators.categorize import Categorization, categorize
@@ -101,7 +102,9 @@ def videos_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def avg_video_duration_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean video seconds per (category, tag), longest first."""
-    return _category_metric(spark, tables_dir, "avg_video_duration_per_category")
+    written = _category_metric(spark, tables_dir, "avg_video_duration_per_category")
+    # Files are read back in any order.
+    return written.orderBy(F.desc_nulls_last("duration"), F.asc("category"), F.asc("tag"))
 
 
 def category_with_most_videos(spark: SparkSession, tables_dir: str) -> DataFrame:

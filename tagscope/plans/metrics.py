@@ -8,6 +8,7 @@ after the metric and returns the written table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagscope.operators import metrics
 from tagscope.operators.elements import item_fields, tag_records, video_records
@@ -56,7 +57,9 @@ def tag_with_least_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
 def avg_video_duration_per_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean video seconds per tag, longest first."""
     facts = _facts(spark, tables_dir, ["duration"])
-    return write_report(spark, "avg_video_duration_per_tag", metrics.avg_video_duration_per_tag(facts))
+    written = write_report(spark, "avg_video_duration_per_tag", metrics.avg_video_duration_per_tag(facts))
+    # Files are read back in any order.
+    return written.orderBy(F.desc_nulls_last("duration"), F.asc("tag"))
 
 
 def most_video_time_tag(spark: SparkSession, tables_dir: str) -> DataFrame:

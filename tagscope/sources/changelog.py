@@ -47,6 +47,10 @@ def read_current(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataF
     paths = committed_folders(spark, folder)
     if not paths:
         raise FileNotFoundError(f"no committed changes under {folder}")
+    return _newest(spark, paths, keys)
+
+
+def _newest(spark: SparkSession, paths: Sequence[str], keys: Sequence[str]) -> DataFrame:
     changes = spark.read.parquet(*paths)
     values = [c for c in changes.columns if c not in (*keys, BATCH)]
     newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("__v"))
@@ -54,9 +58,14 @@ def read_current(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataF
 
 
 def compact(spark: SparkSession, folder: str, keys: Sequence[str]) -> str:
-    """Write the current table as a base batch carrying the newest batch id; return its path."""
-    current = read_current(spark, folder, keys)
+    """Write the current table as a base batch carrying the newest batch id; return its path.
+
+    The log is listed once, so a batch committed meanwhile stays after the base.
+    """
     paths = committed_folders(spark, folder)
+    if not paths:
+        raise FileNotFoundError(f"no committed changes under {folder}")
+    current = _newest(spark, paths, keys)
     newest = max(int(p.rsplit("/", 1)[1].split("-", 1)[0]) for p in paths)
     path = f"{folder.rstrip('/')}/{newest:020d}-base-{uuid.uuid4().hex[:12]}"
     current.withColumn(BATCH, F.lit(newest).cast("bigint")).write.mode("errorifexists").parquet(path)

@@ -169,6 +169,8 @@ def _engagement_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState)
             tag_set.update(row.tags)
     new_tags = sorted(tag_set)
     if new_counters == old_counters and new_tags == sorted(old_tags):
+        # The next record is compared with the winner, whose order may have changed.
+        state.update((best[0], best[1], best[2], best[3], new_counters, new_tags))
         return
     rows = []
     if old_counters is not None:
@@ -194,7 +196,8 @@ def start_engagement_per_tag(
         "source_file",
         "response_id",
         "item_pos",
-        F.array(*[counter_value(F.col(c)) for c in COUNTER_COLUMNS]).alias("counters"),
+        # As text: a list with a null would reach Python as floats, which round large counters.
+        F.array(*[counter_value(F.col(c)).cast("string") for c in COUNTER_COLUMNS]).alias("counters"),
         _marked_tags(F.col("tags")).alias("tags"),
     )
     deltas = records.groupBy("id").applyInPandasWithState(

@@ -94,20 +94,39 @@ def test_export_report_rejects_invalid_names_and_writes_nothing(spark, store):
     assert [tuple(r) for r in csv.collect()] == [("learning", "3")]
 
 
-def test_search_index_path_matches_broadcast_path(spark):
-    folder = tables_dir("odd")
-    videos = search.catalog(video_records(tables.video_responses(spark, folder)))
-    requests = tables.search_requests(spark, folder)
-    extra = spark.createDataFrame(
-        [(9001, "", 3, None, None), (9002, "PY", None, 2, None), (9003, "a", 0, 5, None), (9004, "a", 5, 0, None)],
-        requests.schema,
+def test_search_ranks_ties_nulls_and_pages(spark):
+    videos = spark.createDataFrame(
+        [("a", "Learn PYTHON", None, 5), ("b", None, ["python3"], 5), ("c", "py", ["thon"], 9), ("d", "python", [None], None), ("e", "", [], 7)],
+        "id string, title string, tags array<string>, view_count bigint",
     )
-    requests = requests.unionByName(extra)
-    broadcast = spark_rows(search.search_catalog(videos, requests))
-    indexed = spark_rows(search.search_catalog(videos, requests, broadcast_limit=0))
-    assert broadcast == indexed
-    assert sum(1 for r in broadcast if r[0] == 9001) == 3
-    assert not any(r[0] in (9003, 9004) for r in broadcast)
+    requests = spark.createDataFrame(
+        [(1, "Python", 5000, 2), (2, "", 3, None), (3, "y", 1, 5), (4, None, 5, 5), (5, "py", 0, 5), (6, "python", 3, 2)],
+        "request_id bigint, keyword string, max_results int, max_per_request int",
+    )
+    rows = {tuple(r) for r in search.search_catalog(videos, requests).collect()}
+    assert rows == {
+        (1, 1, 1, "a"), (1, 2, 1, "b"), (1, 3, 2, "d"),
+        (2, 1, 1, "c"), (2, 2, 1, "e"), (2, 3, 1, "a"),
+        (3, 1, 1, "c"),
+        (6, 1, 1, "a"), (6, 2, 1, "b"), (6, 3, 2, "d"),
+    }
+
+
+def test_average_durations_come_back_in_order(spark):
+    from tagscope.plans import metrics
+
+    rows = metrics.avg_video_duration_per_tag(spark, tables_dir("sf0.01")).collect()
+    assert rows == sorted(rows, key=lambda r: (r.duration is None, -(r.duration or 0), r[0].encode()))
+
+
+def test_a_trailing_newline_makes_durations_and_counters_invalid(spark):
+    from tagscope.functions.counters import DIGITS
+    from tagscope.functions.durations import duration_seconds_with_days
+
+    row = spark.createDataFrame([("PT5M\n", "12\n")], "d string, n string").select(
+        duration_seconds_with_days(F.col("d")).alias("d"), F.col("n").rlike(DIGITS).alias("n")
+    ).first()
+    assert row.d is None and row.n is False
 
 
 def test_classify_report_tables_equal_the_category_metrics(spark):
