@@ -77,9 +77,10 @@ def _cut_places(groups: DataFrame, n_groups: int, shards: int) -> list[int]:
     """
     largest = groups.agg(F.max("group_size")).first()[0]
     pieces: dict[tuple[int, int], int] = {}
-    look = [(0, n_groups)]
+    look, width = [(0, n_groups)], n_groups
     while True:
-        width = max(1, -(-sum(b - a for a, b in look) // SEGMENTS))
+        # At least halved each time, so that the search ends however much is open.
+        width = max(1, min(width // 2, -(-sum(b - a for a, b in look) // SEGMENTS)))
         start = F.lit(None).cast("long")
         for a, b in look:
             start = F.when(F.col("rank").between(a, b - 1), a + F.floor((F.col("rank") - a) / width) * width).otherwise(start)
