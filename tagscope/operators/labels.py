@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagscope.operators.cleaning import clean_elements, explode_clean
+from tagscope.operators.cleaning import explode_clean
 
 CANDIDATES = 4
 
@@ -84,14 +84,15 @@ def categorize_videos(clean_rows: DataFrame, categories: DataFrame) -> DataFrame
     return clean_rows.join(categories, "id", "left")
 
 
-def categorize_elements(responses: DataFrame, categories: DataFrame, lineage: bool = True) -> DataFrame:
-    """The same rows as ``categorize_videos(clean_videos(responses), categories)``, built cheaper.
+def categorize_elements(elements: DataFrame, categories: DataFrame, lineage: bool = True) -> DataFrame:
+    """Cleaned rows of ``clean_elements`` rows with each video's (category_code, category) pairs.
 
+    The rows equal those of ``categorize_videos`` over the cleaned rows.
     Categories are joined to element rows before their tags and topics are
     exploded, so the shuffle on id moves one row per element and category
     instead of one per (element, tag, topic, category).
     """
-    joined = clean_elements(responses).join(categories, "id", "left")
+    joined = elements.join(categories, "id", "left")
     return explode_clean(joined, lineage=lineage, extra=("category_code", "category"))
 
 

@@ -186,6 +186,17 @@ CLASSIFY_METRICS = list(CATEGORY_METRICS)
 CLASSIFY_REPORT = "classify_videos_metrics"
 
 
+# Metrics whose tables list the longest duration first, and what breaks ties.
+LONGEST_FIRST = {"avg_video_duration_per_tag": ["tag"], "avg_video_duration_per_category": ["category", "tag"]}
+
+
+def in_order(name: str, table: DataFrame) -> DataFrame:
+    """A metric's table as read from files, which come in any order, in the order the metric states."""
+    if name not in LONGEST_FIRST:
+        return table
+    return table.orderBy(F.desc_nulls_last("duration"), *LONGEST_FIRST[name])
+
+
 def compute_metric(name: str, facts: DataFrame, categories: DataFrame | None = None) -> DataFrame:
     """Compute one named metric from shared inputs."""
     if name in TAG_METRICS:

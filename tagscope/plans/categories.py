@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagscope.operators import clustering, labels, metrics
 from tagscope.operators.categorize import Categorization, categorize
+from tagscope.operators.cleaning import clean_elements
 from tagscope.operators.elements import tag_records as item_tags
 from tagscope.operators.elements import video_records
 from tagscope.operators.videos import element_tags, video_tag_facts
@@ -79,7 +79,8 @@ def category_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def categorize_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned rows left-joined to each video's categories."""
     cats = _categorization(spark, tables_dir).video_categories
-    return labels.categorize_elements(tables.video_responses(spark, tables_dir), cats, lineage=False)
+    elements = clean_elements(tables.video_responses(spark, tables_dir))
+    return labels.categorize_elements(elements, cats, lineage=False)
 
 
 def _category_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -102,9 +103,7 @@ def videos_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def avg_video_duration_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean video seconds per (category, tag), longest first."""
-    written = _category_metric(spark, tables_dir, "avg_video_duration_per_category")
-    # Files are read back in any order.
-    return written.orderBy(F.desc_nulls_last("duration"), F.asc("category"), F.asc("tag"))
+    return _category_metric(spark, tables_dir, "avg_video_duration_per_category")
 
 
 def category_with_most_videos(spark: SparkSession, tables_dir: str) -> DataFrame:

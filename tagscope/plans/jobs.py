@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagscope.errors import InvalidMetricError
 from tagscope.operators.categorize import categorize
-from tagscope.operators.cleaning import clean_videos
-from tagscope.operators.elements import item_fields
+from tagscope.operators.cleaning import clean_elements
 from tagscope.operators.labels import categorize_elements
 from tagscope.operators.metrics import CLASSIFY_METRICS, CLASSIFY_REPORT
 from tagscope.operators.search import raw_hits
-from tagscope.plans.reports import export_report, report_requests, report_table_path
-from tagscope.session import new_run_folder
+from tagscope.plans.reports import LakeMetrics, export_report, report_requests, report_table_path
+from tagscope.session import materialize, new_run_folder
 from tagscope.sources import tables
 from tagscope.sources.landing import JSON_OPTIONS
 from tagscope.sources.stages import Stage, StageStore
@@ -40,9 +38,11 @@ def land_raw(
             store.refresh(empty.drop("items"), stage)
     chosen_pages = pages.where(F.col("keyword") == keyword)
     store.append(chosen_pages, Stage.SEARCH_PAGES)
-    hits = raw_hits(chosen_pages, responses, keyword)
+    hits = materialize(raw_hits(chosen_pages, responses, keyword), "hits")
     picked = hits.where(F.col("response_id").isNotNull()).select("page_id", "hit_pos", "response_id")
-    one_per_response = responses.dropDuplicates(["response_id"])
+    # Only wanted records are compared for repeats; the others never leave their scan if the hits fit a broadcast.
+    wanted = responses.join(picked.select("response_id"), "response_id", "left_semi")
+    one_per_response = wanted.dropDuplicates(["response_id"])
     details = picked.join(one_per_response.drop("page_id"), "response_id")
     # One JSON array per page; a page holds at most one record per hit.
     record = F.struct(*responses.columns).alias("r")
@@ -68,16 +68,15 @@ def land_raw_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preprocess(store: StageStore, responses: DataFrame, stop_words: DataFrame, method: str = "frequency") -> DataFrame:
     """The preprocess job: clean all responses, categorise videos, write the lake; return the lake.
 
-    Cleaned rows are written as the preprocessed stage first; categories are
-    computed from the landed tags; the lake is the cleaned rows left-joined to
-    each video's (category_code, category) pairs.  The lake joins categories
-    per element before exploding tags and topics, which gives the same rows
-    with a far smaller shuffle.
+    The landed responses are read once: the preprocessed stage holds one row
+    per video element, with tags and topics as lists, and both the categories
+    and the lake are made from it.  The lake joins categories to these rows
+    before tags and topics are exploded, which keeps the shuffle small.
     """
-    store.refresh(clean_videos(responses, lineage=True), Stage.PREPROCESSED)
-    records = item_fields(responses, {"id": "id", "tags": "snippet.tags"}, keep=())
-    cats = categorize(records, stop_words, method=method).video_categories
-    store.refresh(categorize_elements(responses, cats), Stage.LAKE)
+    store.refresh(clean_elements(responses), Stage.PREPROCESSED)
+    elements = store.scan_processed(Stage.PREPROCESSED)
+    cats = categorize(elements.select("id", "tags"), stop_words, method=method).video_categories
+    store.refresh(categorize_elements(elements, cats), Stage.LAKE)
     return store.scan_processed(Stage.LAKE)
 
 
@@ -99,17 +98,16 @@ def export_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     status = report_requests(tables.metric_requests(spark, tables_dir))
     # The report definitions are a small control table: one row per requested metric.
     plans = (
-        status.groupBy("report_id", "report_name")
+        status.where("written")
+        .groupBy("report_id", "report_name")
         .agg(F.sort_array(F.collect_list(F.struct("position", "metric_name"))).alias("metrics"))
         .orderBy("report_id")
         .collect()
     )
+    shared = LakeMetrics(lake)
     for plan in plans:
         names = [m["metric_name"] for m in plan["metrics"]]
-        try:
-            export_report(lake, names, f"{run}/reports/{plan['report_id']}", plan["report_name"])
-        except InvalidMetricError:
-            continue
+        export_report(shared, names, f"{run}/reports/{plan['report_id']}", plan["report_name"])
     return status
 
 

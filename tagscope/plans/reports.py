@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagscope.errors import InvalidMetricError
 from tagscope.operators.labels import named_categories
-from tagscope.operators.metrics import CATEGORY_METRICS, METRIC_NAMES, compute_metric
+from tagscope.operators.metrics import CATEGORY_METRICS, METRIC_NAMES, compute_metric, in_order
 from tagscope.operators.videos import video_tag_facts
 from tagscope.schemas import COUNTER_COLUMNS
 from tagscope.session import materialize, new_run_folder
@@ -20,6 +21,33 @@ LAKE_METRIC_COLUMNS = [
 ]
 
 
+class LakeMetrics:
+    """The metrics of one lake, for any number of reports.
+
+    Video facts, categories and each metric are computed when first asked for,
+    and then read from the tables they were written to.
+    """
+
+    def __init__(self, lake: DataFrame):
+        self._lake = lake.select(*[c for c in LAKE_METRIC_COLUMNS if c in lake.columns])
+        self._results: dict[str, DataFrame] = {}
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        return materialize(video_tag_facts(self._lake, self._lake, ["duration", *COUNTER_COLUMNS]), "report_facts")
+
+    @cached_property
+    def categories(self) -> DataFrame:
+        return materialize(named_categories(self._lake), "report_categories")
+
+    def result(self, metric: str) -> DataFrame:
+        """One metric's table, in the order the metric states."""
+        if metric not in self._results:
+            categories = self.categories if metric in CATEGORY_METRICS else None
+            self._results[metric] = materialize(compute_metric(metric, self.facts, categories), "report_metrics")
+        return in_order(metric, self._results[metric])
+
+
 def report_table_path(out_dir: str, report_name: str, metric: str) -> str:
     return f"{out_dir.rstrip('/')}/{report_name}/{metric}"
 
@@ -28,7 +56,7 @@ REPORT_FORMATS = ("parquet", "csv")
 
 
 def export_report(
-    lake: DataFrame,
+    lake: DataFrame | LakeMetrics,
     metrics: Sequence[str],
     out_dir: str,
     report_name: str | None = None,
@@ -39,8 +67,8 @@ def export_report(
     Names are checked before anything runs: one invalid name raises
     ``InvalidMetricError`` and nothing is written.  The report is named after
     its last metric unless ``report_name`` is given; a metric named twice is
-    written once.  The shared inputs (video
-    facts and categories) are computed once per report and materialised.
+    written once.  Pass the same ``LakeMetrics`` to several reports to compute
+    their shared inputs and each metric only once.
     """
     if fmt not in REPORT_FORMATS:
         raise ValueError(f"fmt must be one of {REPORT_FORMATS}")
@@ -50,17 +78,11 @@ def export_report(
         raise InvalidMetricError(f"invalid metric names: {invalid or metrics}")
     name = report_name or metrics[-1]
     metrics = list(dict.fromkeys(metrics))
-    cols = [c for c in LAKE_METRIC_COLUMNS if c in lake.columns]
-    scanned = lake.select(*cols)
-    payload = ["duration", *COUNTER_COLUMNS]
-    facts = materialize(video_tag_facts(scanned, scanned, payload), "report_facts")
-    categories = None
-    if any(m in CATEGORY_METRICS for m in metrics):
-        categories = materialize(named_categories(scanned), "report_categories")
+    shared = lake if isinstance(lake, LakeMetrics) else LakeMetrics(lake)
     written = {}
     for metric in metrics:
         path = report_table_path(out_dir, name, metric)
-        writer = compute_metric(metric, facts, categories).write.mode("errorifexists")
+        writer = shared.result(metric).write.mode("errorifexists")
         if fmt == "csv":
             writer.option("header", "true").csv(path)
         else:
@@ -73,7 +95,7 @@ def write_report(spark: SparkSession, metric: str, result: DataFrame, report_nam
     """Write one computed metric as a report table in a fresh run folder; return the written table."""
     path = report_table_path(new_run_folder(spark, "reports"), report_name or metric, metric)
     result.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return in_order(metric, spark.read.parquet(path))
 
 
 def report_requests(requests: DataFrame) -> DataFrame:

@@ -9,9 +9,11 @@ from tagscope.errors import EmptyStageError, InvalidMetricError, RawStageError
 from tagscope.operators import search
 from tagscope.operators.elements import video_records
 from tagscope.plans.jobs import land_raw, preprocess
-from tagscope.plans.reports import export_report, report_table_path
+from tagscope.plans import reports
+from tagscope.plans.reports import LakeMetrics, export_report, report_table_path
 from tagscope.session import new_run_folder
 from tagscope.sources import tables
+from tagscope.schemas import SEARCH_PAGES
 from tagscope.sources.stages import Stage, StageStore
 from tests.conftest import assert_same_rows, spark_rows, tables_dir
 from tests.fixtures import golden_responses, golden_stop_words
@@ -143,3 +145,41 @@ def test_classify_report_tables_equal_the_category_metrics(spark):
         written = spark.read.parquet(row["path"])
         assert written.count() == row["n_rows"]
         assert_same_rows(spark_rows(written), spark_rows(getattr(categories, name)(spark, folder)))
+
+
+def _page(page_id, video_ids):
+    """A made-up search page for 'python' with these hits."""
+    hits = [(("youtube#video", v), (f"title of {v}",)) for v in video_ids]
+    values = {"page_id": page_id, "keyword": "python", "page_no": page_id, "items": hits}
+    return tuple(values.get(f.name) for f in SEARCH_PAGES.fields)
+
+
+def test_landing_preprocessing_and_reports_work_as_one_chain(spark, store):
+    responses = golden_responses(spark)
+    # What an earlier run landed is superseded.
+    store.append(responses.limit(1), Stage.VIDEO_RESPONSES)
+    pages = spark.createDataFrame([_page(1, ["v1", "v2", "v3", "v4", "v5", "v6", "missing"])], SEARCH_PAGES)
+    hits = {r["video_id"]: r["response_id"] for r in land_raw(store, pages, responses).collect()}
+    assert hits == {"v1": 1, "v2": 2, "v3": 3, "v4": 4, "v5": 5, "v6": 6, "missing": None}
+    landed = store.read(Stage.VIDEO_RESPONSES)
+    assert sorted(r["response_id"] for r in landed.collect()) == [1, 2, 3, 4, 5, 6]
+    lake = preprocess(store, landed, golden_stop_words(spark))
+    assert store.scan_processed(Stage.PREPROCESSED).count() == 6
+    out = new_run_folder(spark, "reports")
+    written = export_report(lake, ["videos_per_tag", "most_video_time_tag"], out, "chain")
+    counts = {r["tags"]: r["n_videos"] for r in spark.read.parquet(written["videos_per_tag"]).collect()}
+    assert (counts["python"], counts["learning"], counts["tutorials"], counts["unknown-marker"]) == (3, 3, 2, 1)
+    assert [tuple(r) for r in spark.read.parquet(written["most_video_time_tag"]).collect()] == [("learning", 3723 + 1200)]
+
+
+def test_reports_over_one_lake_compute_each_metric_once(spark, store, monkeypatch):
+    lake = preprocess(store, golden_responses(spark), golden_stop_words(spark))
+    computed = []
+    plain = reports.compute_metric
+    monkeypatch.setattr(reports, "compute_metric", lambda name, *inputs: computed.append(name) or plain(name, *inputs))
+    shared, out = LakeMetrics(lake), new_run_folder(spark, "reports")
+    first = export_report(shared, ["videos_per_tag", "avg_video_duration_per_tag"], out, "first")
+    second = export_report(shared, ["avg_video_duration_per_tag", "videos_per_category"], out, "second")
+    assert sorted(computed) == ["avg_video_duration_per_tag", "videos_per_category", "videos_per_tag"]
+    same = "avg_video_duration_per_tag"
+    assert_same_rows(spark_rows(spark.read.parquet(first[same])), spark_rows(spark.read.parquet(second[same])))
