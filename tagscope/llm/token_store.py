@@ -12,8 +12,8 @@ documents, in ascending doc_id order over all files.
 
 from __future__ import annotations
 
+import string
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,12 +24,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tagscope.llm.bpe import Recent, phrases
+from tagscope.llm.bpe import phrases
 from tagscope.llm.hashing import blocks
 
 END_OF_DOCUMENT = 2
 SEGMENT_TOKENS = 1 << 18
 _RANK_BLOCK = 512
+#: Encoded phrases that a worker remembers before it forgets all but those in use.
+MEMORY = 300_000
+#: Phrases that are encoded as one text.
+RUN_PHRASES = 1000
 
 _LEVEL = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
 _SEGMENT = (
@@ -99,23 +103,61 @@ def _rank(bits: np.ndarray, ranks: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 class _Encoder:
-    """The tokenizers library behind a memory of recent phrases."""
+    """The tokenizers library behind a memory of recent phrases.
+
+    New phrases go to the library in long runs, and the ids are dealt back to
+    them by the number of bytes that each id stands for.
+    """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known = Recent()
+        special = {i: token.content for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        ids = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.lengths = np.zeros(max(ids.values()) + 1, np.int64)
+        for token, i in ids.items():
+            # A byte-level vocabulary spells every byte with one letter.
+            self.lengths[i] = len(special[i].encode()) if i in special else len(token)
+        #: Marks that always begin a new token after a letter.
+        self.marks = "".join(c for c in string.punctuation if not any(c in token for token in special.values()))
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [phrases(text) for text in texts]
-        codes = {p: self.known[p] for p in {p for own in cut for p in own}}
-        new = [p for p, code in codes.items() if code is None]
-        for p, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            codes[p] = array("I", encoding.ids).tobytes()
-            if len(p) <= 64:
-                self.known.keep(p, codes[p])
-        return [b"".join([codes[p] for p in own]) for own in cut]
+        wanted = set().union(*cut)
+        if len(self.known) > MEMORY:
+            self.known = {p: self.known[p] for p in wanted if p in self.known}
+        known = self.known
+        new = wanted.difference(known)
+        marked = {p: word for p in new if (word := p.rstrip(self.marks)) != p and "A" <= word[-1:] <= "z" and word[-1].isalpha()}
+        self._learn((new.difference(marked) | set(marked.values()) | {p[len(word) :] for p, word in marked.items()}).difference(known))
+        for p, word in marked.items():
+            known[p] = known[word] + known[p[len(word) :]]
+        out = [b"".join([known[p] for p in own]) for own in cut]
+        for p in [p for p in new if len(p) > 64]:
+            del known[p]
+        return out
+
+    def _learn(self, new: set[str]) -> None:
+        """Encode phrases; those that begin with a space and a word can stand in one run."""
+        runs: list[list[str]] = [[]]
+        for p in new:
+            if len(p) > 1 and p[0] == " " and not p[1].isspace() and not p[-1].isspace():
+                if len(runs[-1]) == RUN_PHRASES:
+                    runs.append([])
+                runs[-1].append(p)
+            else:
+                runs.insert(0, [p])
+        encodings = self.tokenizer.encode_batch_fast(["".join(run) for run in runs], add_special_tokens=False)
+        for run, encoding in zip(runs, encodings, strict=True):
+            ids = np.array(encoding.ids, np.uint32)
+            ends = np.cumsum([len(p.encode()) for p in run])
+            places = (4 * np.searchsorted(np.cumsum(self.lengths[ids]), ends, "right")).tolist()
+            packed, at = ids.tobytes(), 0
+            for p, end in zip(run, places, strict=True):
+                self.known[p] = packed[at:end]
+                at = end
 
 
 @lru_cache(maxsize=2)
