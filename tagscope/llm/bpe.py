@@ -47,12 +47,13 @@ def phrases(text: str) -> list[str]:
     parts = text.split(" ")
     if len(parts) == 1:
         return parts
-    if not all(parts) or _EDGE(text):
+    if not all(parts) or text[0] in _BREAKS or text[-1] in _BREAKS or any(c in text and (c + " " in text or " " + c in text) for c in _BREAKS):
         return PHRASE.split(text)
     return [parts[0], *[" " + p for p in parts[1:]]]
 
 
-_EDGE = regex.compile(r"\s | \s|^\s|\s$").search
+#: All white space but the plain space; none lies beyond U+3000.
+_BREAKS = [c for c in map(chr, range(0x3001)) if c != " " and regex.match(r"\s", c)]
 
 
 def _byte_letters() -> dict[str, int]:

@@ -30,8 +30,8 @@ from tagscope.llm.hashing import blocks
 END_OF_DOCUMENT = 2
 SEGMENT_TOKENS = 1 << 18
 _RANK_BLOCK = 512
-#: Encoded phrases that a worker remembers before it forgets all but those in use.
-MEMORY = 300_000
+#: Encoded phrases, about 200 bytes each, that a worker remembers before it forgets all but those in use.
+MEMORY = 1_000_000
 #: Phrases that are encoded as one text.
 RUN_PHRASES = 1000
 
