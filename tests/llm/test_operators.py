@@ -133,6 +133,19 @@ def test_token_store_reads_back_every_document(spark, docs, rows):
     assert sorted(map(tuple, token_store.read_documents(spark, folder).collect())) == expected
 
 
+def test_store_encoder_equals_the_library_when_it_forgets(monkeypatch):
+    monkeypatch.setattr(token_store, "MEMORY", 50)
+    path, rng = bpe.vocabulary_path(), random.Random(6)
+    with open(path, encoding="utf-8") as file:
+        encoder = token_store._Encoder(file.read())
+    library = Tokenizer.from_file(path)
+    parts = ["a", "th", "ing", " ", " ", "  ", "\n", "é", "1", "!", ",", ".", "_", "^", "'s", "\x85", "<|endoftext|>", "中", "q" * 70]
+    for _ in range(100):
+        texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(20)]
+        expected = [np.array(library.encode(t, add_special_tokens=False).ids, np.uint32).tobytes() for t in texts]
+        assert encoder.encode(texts) == expected
+
+
 def test_direct_codes_give_any_token():
     ids = np.random.default_rng(1).integers(0, 1 << 20, 3000).astype(np.uint32) >> np.arange(3000, dtype=np.uint32) % 20
     codes = token_store.DirectCodes.of(ids)
