@@ -1,4 +1,4 @@
-"""SimHash fingerprints of documents, and the search for near ones through permuted block tables.
+"""SimHash fingerprints of documents, and the search for near ones through tables of their blocks.
 
 Every term's hash votes on each bit of the fingerprint with the term's weight,
 so texts that share most terms agree in most bits.  Only DataFrame functions
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from tagscope.llm.tables import words_of
 
 BITS = 128
-#: A fingerprint is cut into blocks; two within RADIUS bits of each other agree in at least two blocks.
-RADIUS = 6
-_BLOCKS = 8
+#: Texts that share 80 % of their five-word shingles were found up to 21 bits apart, half of them over 12.
+RADIUS = 23
+#: A fingerprint is cut into 8 blocks of 16 bits; two within RADIUS bits differ by at most this many in some block.
+_FLIPS = RADIUS // 8
 _LARGEST_WEIGHT = 20
 _LANES = 0x0000000100000001
 
@@ -81,24 +82,30 @@ def likeness(high_a: Column, low_a: Column, high_b: Column, low_b: Column) -> Co
     return 1 - distance(high_a, low_a, high_b, low_b) / F.lit(float(BITS))
 
 
+def _blocks(high: Column, low: Column) -> list[Column]:
+    return [F.shiftrightunsigned(half, 16 * i).bitwiseAND(F.lit(0xFFFF)) for half in (high, low) for i in range(4)]
+
+
 def _tables(prints: DataFrame) -> DataFrame:
-    """``prints`` once for each pair of blocks, keyed by the pair and its bits."""
-    blocks = [F.shiftrightunsigned(half, 16 * i).bitwiseAND(F.lit(0xFFFF)) for half in ("high", "low") for i in range(4)]
-    keys = [
-        F.shiftleft(F.lit(table).cast("long"), 32).bitwiseOR(F.shiftleft(blocks[a], 16)).bitwiseOR(blocks[b])
-        for table, (a, b) in enumerate(combinations(range(_BLOCKS), 2))
-    ]
+    """``prints`` once for each block, keyed by the block's place and its bits."""
+    keys = [F.lit(place << 16).bitwiseOR(block) for place, block in enumerate(_blocks(F.col("high"), F.col("low")))]
     return prints.select("high", "low", F.explode(F.array(*keys)).alias("key"))
 
 
 def near_fingerprints(prints: DataFrame, queries: DataFrame) -> DataFrame:
     """high, low, near_high, near_low: for each fingerprint of ``queries``, all of ``prints`` within RADIUS bits.
 
-    Both have columns high and low.  Equal fingerprints are searched once, and
-    a pair is reported from the first table in which its blocks meet.
+    Both have columns high and low.  Equal fingerprints are searched once.  A
+    query looks up each of its blocks with up to _FLIPS bits flipped, and a
+    pair is reported from the first block in which it meets.
     """
     columns = ["high", "low"]
-    wanted = _tables(queries.select(*columns).distinct())
+    flips = [sum(1 << bit for bit in bits) for n in range(_FLIPS + 1) for bits in combinations(range(16), n)]
+    wanted = _tables(queries.select(*columns).distinct()).withColumn("flip", F.explode(F.array(*map(F.lit, flips))))
+    wanted = wanted.select(*columns, F.col("key").bitwiseXOR(F.col("flip")).alias("key"))
     found = _tables(prints.select(*columns).distinct()).withColumnsRenamed({"high": "near_high", "low": "near_low"})
     near = distance(F.col("high"), F.col("low"), F.col("near_high"), F.col("near_low")) <= RADIUS
-    return wanted.join(found, "key").where(near).select("high", "low", "near_high", "near_low").distinct()
+    apart = _blocks(F.col("high").bitwiseXOR(F.col("near_high")), F.col("low").bitwiseXOR(F.col("near_low")))
+    first = F.coalesce(*[F.when(F.bit_count(block) <= _FLIPS, F.lit(place)) for place, block in enumerate(apart)])
+    met = F.shiftright("key", 16) == first
+    return wanted.join(found, "key").where(near & met).select("high", "low", "near_high", "near_low")

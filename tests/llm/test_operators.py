@@ -186,6 +186,22 @@ def test_fingerprints_of_near_texts_are_near(spark, rows):
     assert pairs == sum((a ^ b).bit_count() <= fingerprints.RADIUS for a in distinct for b in distinct)
 
 
+def test_fingerprint_search_finds_edited_copies(spark):
+    rng = random.Random(11)  # made-up words
+    texts = []
+    for _ in range(40):
+        words = ["".join(rng.choices("abdeghilmnorstu", k=rng.randint(2, 9))) for _ in range(300)]
+        edited = list(words)
+        for at in rng.sample(range(5, 295), 6):  # about 30 of 296 shingles change, a similarity of 0.8
+            edited[at] = "edit"
+        texts += [" ".join(words), " ".join(edited)]
+    prints = fingerprints.fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ["doc_id"])
+    found = {r.doc_id: (r.high, r.low) for r in prints.collect()}
+    pairs = [tuple(r) for r in fingerprints.near_fingerprints(prints, prints.where("doc_id % 2 = 0")).collect()]
+    assert len(pairs) == len(set(pairs))
+    assert {(*found[i], *found[i + 1]) for i in range(0, 80, 2)} <= set(pairs)
+
+
 def test_language_and_toxicity_learn_from_labels(spark):
     rng = random.Random(9)  # invented words stand in for languages and insults
     syllables = {"en": "th ing er on at", "de": "sch ung ei ch en", "es": "ci ado que la os", "fr": "eau oi aux re ment"}
