@@ -109,3 +109,19 @@ def near_fingerprints(prints: DataFrame, queries: DataFrame) -> DataFrame:
     first = F.coalesce(*[F.when(F.bit_count(block) <= _FLIPS, F.lit(place)) for place, block in enumerate(apart)])
     met = F.shiftright("key", 16) == first
     return wanted.join(found, "key").where(near & met).select("high", "low", "near_high", "near_low")
+
+
+def representatives(prints: DataFrame) -> DataFrame:
+    """high, low, representative: the smallest doc_id of each different fingerprint of ``prints`` (doc_id, high, low)."""
+    return prints.groupBy("high", "low").agg(F.min("doc_id").alias("representative"))
+
+
+def near_representatives(named: DataFrame, queries: DataFrame) -> DataFrame:
+    """high, low, near: for each fingerprint of ``queries``, who stands for those within RADIUS bits, in ascending order.
+
+    ``named`` comes from ``representatives``.  A fingerprint that is in it is near itself.
+    """
+    known = named.withColumnsRenamed({"high": "near_high", "low": "near_low"})
+    return near_fingerprints(named, queries).join(known, ["near_high", "near_low"]).groupBy("high", "low").agg(
+        F.array_sort(F.collect_list("representative")).alias("near")
+    )
