@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tagscope.llm.tables import words_of
 from tagscope.session import materialize
 
-#: A line is boilerplate if more than this many different texts of one host carry it.
-MAX_TEXTS_WITH_LINE = 10
+#: A line is boilerplate if more than this share of a host's different texts carry it, so the size of a host does not matter.
+MAX_SHARE_WITH_LINE = 0.2
+#: On a small host, so many texts may share a line in any case.
+MIN_TEXTS_WITH_LINE = 10
 #: Longer lines that recur are copied content, which duplicate removal handles.
 MAX_LINE_WORDS = 20
 #: A document is depleted if less than this share of its words is left.
@@ -79,31 +81,39 @@ def _line_key(source: Column, line: Column) -> Column:
     return F.xxhash64(F.coalesce(source, F.lit("")), F.trim(plain))
 
 
+def _host() -> Column:
+    return F.xxhash64(F.coalesce("source", F.lit(""))).alias("host")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """doc_id, text_hash, key, n: a row per line of at most MAX_LINE_WORDS words, with its key."""
+    """doc_id, host, text_hash, key, n: a row per line of at most MAX_LINE_WORDS words, with its key."""
     lines = docs.where("doc_id is not null and text is not null").select(
-        "doc_id", "source", F.xxhash64("text").alias("text_hash"), F.explode(F.split("text", "\n")).alias("line")
+        "doc_id", "source", _host(), F.xxhash64("text").alias("text_hash"), F.explode(F.split("text", "\n")).alias("line")
     )
     counted = lines.withColumn("n", F.size(words_of(F.col("line"))))
     return counted.where((F.col("n") > 0) & (F.col("n") <= MAX_LINE_WORDS)).select(
-        "doc_id", "text_hash", _line_key(F.col("source"), F.col("line")).alias("key"), "n"
+        "doc_id", "host", "text_hash", _line_key(F.col("source"), F.col("line")).alias("key"), "n"
     )
 
 
-def boilerplate_lines(docs: DataFrame, max_texts: int = MAX_TEXTS_WITH_LINE) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, max_share: float = MAX_SHARE_WITH_LINE) -> DataFrame:
     """doc_id, keys, n_line_words: each document's lines above the limit, and the words they hold.
 
-    A line's frequency is the number of different texts of the same host that
-    carry it, so exact copies count once.
+    A line's frequency is the share of the host's different texts that carry
+    it, so exact copies count once.  Edited copies count each; those that make
+    up no more than ``max_share`` of their host keep their common lines.
     """
     lines = _lines(docs)
-    frequent = lines.select("key", "text_hash").distinct().groupBy("key").count().where(F.col("count") > max_texts).select("key")
+    texts = docs.where("doc_id is not null and text is not null").select(_host(), F.xxhash64("text").alias("text_hash"))
+    hosts = texts.distinct().groupBy("host").agg(F.count(F.lit(1)).alias("n_texts"))
+    shared = lines.select("host", "key", "text_hash").distinct().groupBy("host", "key").count().where(F.col("count") > MIN_TEXTS_WITH_LINE)
+    frequent = shared.join(hosts, "host").where(F.col("count") > max_share * F.col("n_texts")).select("key")
     return lines.join(frequent, "key").groupBy("doc_id").agg(
         F.collect_set("key").alias("keys"), F.sum("n").alias("n_line_words")
     )
 
 
-def judge(docs: DataFrame, max_texts: int = MAX_TEXTS_WITH_LINE, min_share_left: float = MIN_SHARE_LEFT) -> DataFrame:
+def judge(docs: DataFrame, max_share: float = MAX_SHARE_WITH_LINE, min_share_left: float = MIN_SHARE_LEFT) -> DataFrame:
     """The measures of each document of ``docs`` (doc_id, text, source) with base_failed and kept.
 
     base_failed: fewer than 20 words, or over 30 % of them in repeated
@@ -114,7 +124,7 @@ def judge(docs: DataFrame, max_texts: int = MAX_TEXTS_WITH_LINE, min_share_left:
     # Written once: a filter pushed into the measures would compute their steps anew for every mention.
     rows = materialize(measured(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")).drop("text"), "quality")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    lost = boilerplate_lines(docs, max_texts).select("doc_id", "n_line_words").withColumnRenamed("doc_id", "_id")
+    lost = boilerplate_lines(docs, max_share).select("doc_id", "n_line_words").withColumnRenamed("doc_id", "_id")
     left = F.col("n_words") - F.coalesce("n_line_words", F.lit(0)) >= min_share_left * F.col("n_words")
     return rows.join(lost, F.col("doc_id") == F.col("_id"), "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -110,6 +110,15 @@ def test_boilerplate_lines_go_and_depleted_documents_are_rejected(spark):
     assert cleaned == {i: own[i] for i in range(12)} | {21: rows[-1][1]}
 
 
+def test_texts_that_share_lines_survive_on_a_large_host(spark):
+    # Made-up texts: 60 edited copies and 12 clean texts with a common first line, among 400 of one host.
+    article = [" ".join(f"l{i}x{k}" for k in range(12)) for i in range(10)]
+    rows = [(i, "\n".join([*article[: i % 10], f"edit {'abcdefghij'[i // 10]} here", *article[i % 10 + 1 :]])) for i in range(60)]
+    rows += [(i, ("a common first line of nine words or so\n" if i < 72 else "") + " ".join(f"w{i * i}x{'y' * k}" for k in range(25))) for i in range(60, 400)]
+    docs = spark.createDataFrame([(*r, "a") for r in rows], "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in line_quality.clean(docs).collect()} == dict(rows)
+
+
 def test_encoding_equals_the_tokenizers_library():
     path = bpe.vocabulary_path()
     library, rng = Tokenizer.from_file(path), random.Random(5)
