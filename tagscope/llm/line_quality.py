@@ -15,8 +15,6 @@ from tagscope.session import materialize
 MAX_SHARE_WITH_LINE = 0.2
 #: On a small host, so many texts may share a line in any case.
 MIN_TEXTS_WITH_LINE = 10
-#: Longer lines that recur are copied content, which duplicate removal handles.
-MAX_LINE_WORDS = 20
 #: A document is depleted if less than this share of its words is left.
 MIN_SHARE_LEFT = 0.3
 
@@ -76,8 +74,11 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def _line_key(source: Column, line: Column) -> Column:
-    """A line without case, digits and outer or doubled white space, hashed with its host."""
-    plain = F.regexp_replace(F.regexp_replace(F.lower(line), r"[0-9]+", "0"), r"[\x20\x09-\x0D]+", " ")
+    """A line without case, numbers and outer or doubled white space, hashed with its host.
+
+    Digits after a letter are part of a name and stay.
+    """
+    plain = F.regexp_replace(F.regexp_replace(F.lower(line), r"\b[0-9]+", "0"), r"[\x20\x09-\x0D]+", " ")
     return F.xxhash64(F.coalesce(source, F.lit("")), F.trim(plain))
 
 
@@ -86,12 +87,12 @@ def _host() -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """doc_id, host, text_hash, key, n: a row per line of at most MAX_LINE_WORDS words, with its key."""
+    """doc_id, host, text_hash, key, n: a row per line with a word, with its key."""
     lines = docs.where("doc_id is not null and text is not null").select(
         "doc_id", "source", _host(), F.xxhash64("text").alias("text_hash"), F.explode(F.split("text", "\n")).alias("line")
     )
     counted = lines.withColumn("n", F.size(words_of(F.col("line"))))
-    return counted.where((F.col("n") > 0) & (F.col("n") <= MAX_LINE_WORDS)).select(
+    return counted.where("n > 0").select(
         "doc_id", "host", "text_hash", _line_key(F.col("source"), F.col("line")).alias("key"), "n"
     )
 
@@ -140,10 +141,7 @@ def clean(docs: DataFrame) -> DataFrame:
     kept = judge(docs).where("kept").select("doc_id").distinct()
     lines = boilerplate_lines(docs).select("doc_id", F.col("keys").alias("_keys"))
     cleaned = docs.join(kept, "doc_id", "left_semi").join(lines, "doc_id", "left")
-    rest = F.filter(
-        F.split("text", "\n"),
-        lambda line: ~(F.array_contains(F.col("_keys"), _line_key(F.col("source"), line)) & (F.size(words_of(line)) <= MAX_LINE_WORDS)),
-    )
+    rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(F.col("_keys"), _line_key(F.col("source"), line)))
     text = F.when(F.col("_keys").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
     cleaned = cleaned.withColumn("text", text).drop("_keys")
     if "n_chars" in docs.columns:

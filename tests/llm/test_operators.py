@@ -110,6 +110,14 @@ def test_boilerplate_lines_go_and_depleted_documents_are_rejected(spark):
     assert cleaned == {i: own[i] for i in range(12)} | {21: rows[-1][1]}
 
 
+def test_long_boilerplate_lines_go(spark):
+    notice = "This made-up notice " + " ".join(f"{'abcdefghijklmnopqrstuvwxyz'[k]}word" for k in range(26))
+    own = [" ".join(f"w{i}x{'y' * k}" for k in range(30)) for i in range(15)]
+    rows = [(i, f"{text}\n\n{notice}", "a") for i, text in enumerate(own)] + [(20, f"{notice}\na b c", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in line_quality.clean(docs).collect()} == {i: f"{text}\n" for i, text in enumerate(own)}
+
+
 def test_texts_that_share_lines_survive_on_a_large_host(spark):
     # Made-up texts: 60 edited copies and 12 clean texts with a common first line, among 400 of one host.
     article = [" ".join(f"l{i}x{k}" for k in range(12)) for i in range(10)]
