@@ -136,7 +136,8 @@ def judge(docs: DataFrame, max_share: float = MAX_SHARE_WITH_LINE, min_share_lef
 def clean(docs: DataFrame) -> DataFrame:
     """The kept documents without their host's boilerplate lines; n_chars follows the text.
 
-    Repeated rows of a doc_id are all judged alike; other columns stay.
+    Repeated rows of a doc_id are all judged alike; other columns stay.  Rows
+    without a doc_id are left out.
     """
     kept = judge(docs).where("kept").select("doc_id").distinct()
     lines = boilerplate_lines(docs).select("doc_id", F.col("keys").alias("_keys"))

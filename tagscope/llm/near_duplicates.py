@@ -304,7 +304,10 @@ def _remaining_links(banding: Banding, large: DataFrame, links: DataFrame) -> Da
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: the smallest doc_id of each group stays."""
+    """The rows of ``docs`` without near-duplicates: the smallest doc_id of each group stays.
+
+    Rows without a doc_id are left out.
+    """
     groups = near_duplicates(docs, percent)
     kept = groups.where("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi")
