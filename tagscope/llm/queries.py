@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagscope.llm import bpe, language, line_quality, mixing, near_duplicates, repeats, sharding, token_store, toxicity
+from tagscope.llm import bpe, language, line_quality, lines, mixing, near_duplicates, phrases, repeats, sharding, token_store, toxicity
 from tagscope.llm.tables import read_table
 from tagscope.session import new_run_folder
 
@@ -65,3 +65,15 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
     model = toxicity.fit(docs, labels, ["low_quality", "toxic"])
     return toxicity.score(docs, model).select("doc_id", (F.col("toxic") >= 0.7).alias("toxic"), "low_quality", F.col("toxic").alias("toxicity"))
+
+
+def texts_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """doc_id, n_lines, n_dropped, kept_sha256: every text without the lines of an earlier document."""
+    docs = read_table(spark, tables_dir, "documents")
+    kept = lines.kept_texts(docs, lines.line_bitmaps(docs))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """lang, rank, phrase, a, l, r, n, score: the 2,000 phrases of each language that stick together most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
