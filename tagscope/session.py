@@ -53,10 +53,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {_CHECKPOINT_CONF} to a shared folder before running jobs that write"
         )
-    root = tempfile.mkdtemp(prefix="tagscope-")
-    spark.conf.set(_CHECKPOINT_CONF, root)
-    sc.setCheckpointDir(root)
-    return root
+    # The setting itself cannot be changed in a running session.
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tagscope-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:

@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-import tempfile
 from collections import Counter
 from decimal import Decimal
 
@@ -36,10 +35,6 @@ def tables_dir(name: str) -> str:
 def spark():
     session = local_session(cores=8, shuffle_partitions=8, app="tagscope-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tagscope-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 
