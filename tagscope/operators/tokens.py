@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagscope.functions.porter import with_porter_stem
+from tagscope.functions.stop_words import ENGLISH_STOP_WORDS
 from tagscope.functions.text import ascii_letters_lower, split_on_spaces
 from tagscope.operators.elements import UNKNOWN_TAG
 
@@ -47,6 +48,11 @@ def normalize_tokens(words: DataFrame) -> DataFrame:
     return words.select("id", "tag_pos", "token_pos", "word", ascii_letters_lower(F.col("word")).alias("token"))
 
 
+def english_stop_words(spark: SparkSession) -> DataFrame:
+    """The library's own stop words, as a table with the column ``word``."""
+    return spark.createDataFrame([(word,) for word in ENGLISH_STOP_WORDS], "word string")
+
+
 def stop_set(stop_words: DataFrame) -> DataFrame:
     """Distinct stop words, trimmed and lower-cased, as column ``token``."""
     return stop_words.select(F.lower(F.trim("word")).alias("token")).where(F.col("token").isNotNull()).distinct()

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tagscope.operators import clustering, labels, metrics
+from tagscope.operators import clustering, labels, metrics, saved_categories
 from tagscope.operators.categorize import Categorization, categorize
 from tagscope.operators.cleaning import clean_elements
+from tagscope.operators.elements import item_fields, video_records
 from tagscope.operators.elements import tag_records as item_tags
-from tagscope.operators.elements import video_records
+from tagscope.operators.tokens import video_stems
 from tagscope.operators.videos import element_tags, video_tag_facts
 from tagscope.plans.reports import write_report
 from tagscope.plans.text import distinct_video_stems, tag_records
-from tagscope.session import checkpoint_root, materialize
+from tagscope.session import checkpoint_root, materialize, new_run_folder
 from tagscope.sources import tables
 
 
@@ -124,3 +128,27 @@ def most_video_time_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 def least_video_time_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each category's tag with the fewest total video seconds, nulls last."""
     return _category_metric(spark, tables_dir, "least_video_time_category")
+
+
+#: Records landed from then on are categorised with the categories fitted on earlier ones.
+FITTED_BEFORE = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+
+
+def categorize_later_videos(responses: DataFrame, stop_words: DataFrame, folder: str, fitted_before: dt.datetime = FITTED_BEFORE) -> DataFrame:
+    """id, category_code, n_stems of videos first landed from ``fitted_before`` on.
+
+    The categories are fitted on the records landed before and saved to the
+    new folder ``folder``; the later videos are dealt to them from there.
+    """
+    records = item_fields(responses, {"id": "id", "tags": "snippet.tags"}, keep=("landed_at",)).where("id is not null")
+    old = F.col("landed_at") < F.lit(fitted_before)
+    saved_categories.save_categories(materialize(video_stems(records.where(old), stop_words), "video_stems"), folder)
+    later = records.where(~old).join(records.where(old).select("id").distinct(), "id", "left_anti")
+    stems = materialize(video_stems(later, stop_words), "video_stems")
+    return saved_categories.categorize_stems(stems, saved_categories.load_categories(responses.sparkSession, folder))
+
+
+def categorize_new_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved category codes of every newly landed video, with its number of stems in each."""
+    folder = new_run_folder(spark, "saved_categories")
+    return categorize_later_videos(tables.video_responses(spark, tables_dir), tables.stop_words(spark, tables_dir), folder)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tagscope.operators.categorize import categorize
 from tagscope.operators.cleaning import clean_elements
 from tagscope.operators.labels import categorize_elements
-from tagscope.operators.metrics import CLASSIFY_METRICS, CLASSIFY_REPORT
+from tagscope.operators.metrics import CLASSIFY_METRICS, CLASSIFY_REPORT, TAG_METRICS
 from tagscope.operators.search import raw_hits
+from tagscope.operators.tokens import english_stop_words
 from tagscope.plans.reports import LakeMetrics, export_report, report_requests, report_table_path
 from tagscope.session import materialize, new_run_folder
 from tagscope.sources import tables
@@ -65,9 +66,13 @@ def land_raw_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_hits(landed, answers, DEFAULT_KEYWORD)
 
 
-def preprocess(store: StageStore, responses: DataFrame, stop_words: DataFrame, method: str = "frequency") -> DataFrame:
+def preprocess(
+    store: StageStore, responses: DataFrame, stop_words: DataFrame | None = None, method: str = "frequency"
+) -> DataFrame:
     """The preprocess job: clean all responses, categorise videos, write the lake; return the lake.
 
+    Without ``stop_words`` the library's own English list is used.
+
     The landed responses are read once: the preprocessed stage holds one row
     per video element, with tags and topics as lists, and both the categories
     and the lake are made from it.  The lake joins categories to these rows
@@ -75,6 +80,8 @@ def preprocess(store: StageStore, responses: DataFrame, stop_words: DataFrame, m
     """
     store.refresh(clean_elements(responses), Stage.PREPROCESSED)
     elements = store.scan_processed(Stage.PREPROCESSED)
+    if stop_words is None:
+        stop_words = english_stop_words(store.spark)
     cats = categorize(elements.select("id", "tags"), stop_words, method=method).video_categories
     store.refresh(categorize_elements(elements, cats), Stage.LAKE)
     return store.scan_processed(Stage.LAKE)
@@ -134,3 +141,35 @@ def classify_videos_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+def report_keyword(store: StageStore, pages: DataFrame, responses: DataFrame, reports: str, keyword: str = DEFAULT_KEYWORD) -> dict[str, str]:
+    """Land a keyword's raw records, preprocess them and write every report; return each tag metric's path.
+
+    Each stage reads only what the one before it wrote into ``store``, and the
+    metrics read only the lake.  Each tag metric is a report of its own under
+    ``reports``; the six category metrics form one report.
+    """
+    land_raw(store, pages, responses, keyword)
+    lake = LakeMetrics(preprocess(store, store.read(Stage.VIDEO_RESPONSES)))
+    written = {}
+    for metric in TAG_METRICS:
+        written |= export_report(lake, [metric], reports)
+    export_report(lake, CLASSIFY_METRICS, reports, CLASSIFY_REPORT)
+    return written
+
+
+def raw_to_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole chain for the keyword 'python'; return the per-tag reports side by side.
+
+    One row per tag: tags, n_videos, duration (mean seconds) and the sums of
+    the five counters.
+    """
+    run = new_run_folder(spark, "raw_to_reports")
+    paths = report_keyword(
+        StageStore(spark, run), tables.search_pages(spark, tables_dir), tables.video_responses(spark, tables_dir), f"{run}/reports"
+    )
+    videos, duration, engagement = (
+        spark.read.parquet(paths[m]) for m in ("videos_per_tag", "avg_video_duration_per_tag", "engagement_per_tag")
+    )
+    return videos.join(duration.withColumnRenamed("tag", "tags"), "tags").join(engagement, "tags")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagscope.operators import search
+from tagscope.operators import coverage, search
 from tagscope.operators.elements import item_fields, video_records
 from tagscope.schemas import COUNTER_COLUMNS, COUNTERS
+from tagscope.session import materialize, new_run_folder
 from tagscope.sources import tables
 
 
@@ -55,3 +56,16 @@ def search_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_tag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct videos per tag among each search request's kept hits."""
     return search.search_tag_report(_catalog(spark, tables_dir), tables.search_requests(spark, tables_dir))
+
+
+def check_search_landing(pages: DataFrame, responses: DataFrame, fetch_list: str) -> DataFrame:
+    """Each keyword's coverage; the distinct ids of videos without details are written to ``fetch_list``."""
+    found = materialize(coverage.found_videos(pages, responses), "found_videos")
+    coverage.videos_to_fetch(found).write.parquet(fetch_list)
+    return coverage.search_coverage(pages, found)
+
+
+def search_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing pages and videos without details for each keyword, with the list of videos still to fetch."""
+    pages, responses = tables.search_pages(spark, tables_dir), tables.video_responses(spark, tables_dir)
+    return check_search_landing(pages, responses, new_run_folder(spark, "videos_to_fetch"))

@@ -176,6 +176,20 @@ DISTINCT_VIDEO_STEMS = _VIDEO_STEMS + "\nSELECT id, stem, token FROM vs\n"
 
 CLUSTER_TERMS = _VIDEO_STEMS + ",\n" + _clusters(K) + "\nSELECT id, stem, category_code FROM clusters\n"
 
+# Codes fitted on the records landed before April 2026, for videos without such a record.
+CATEGORIZE_NEW_VIDEOS = _TOKENS.replace(
+    "u.it.id AS id,", "u.it.id AS id, r.landed_at < TIMESTAMPTZ '2026-04-01 00:00:00+00' AS old,"
+).replace("SELECT tr.id,", "SELECT tr.id, tr.old,") + stem_ctes("distinct_tokens") + """,
+seen AS (SELECT DISTINCT id, old, stem FROM toks JOIN stems USING (token)),
+top AS (
+  SELECT stem, row_number() OVER (ORDER BY count(*) DESC, stem) - 1 AS code
+  FROM seen WHERE old AND length(stem) >= 2 GROUP BY stem
+)
+SELECT id, CAST(CASE WHEN code < 3 THEN code ELSE 3 END AS INTEGER) AS category_code, count(*) AS n_stems
+FROM seen LEFT JOIN top USING (stem)
+WHERE id NOT IN (SELECT id FROM tr WHERE old) GROUP BY ALL
+"""
+
 VIDEOS_PER_CLUSTER = (
     _VIDEO_STEMS + ",\n" + _clusters(K)
     + "\nSELECT category_code, count(DISTINCT id) AS n_videos FROM clusters GROUP BY category_code\n"
@@ -263,6 +277,7 @@ REFERENCE_SQL = {
     "stem_tokens": STEM_TOKENS,
     "distinct_video_stems": DISTINCT_VIDEO_STEMS,
     "cluster_terms": CLUSTER_TERMS,
+    "categorize_new_videos": CATEGORIZE_NEW_VIDEOS,
     "videos_per_cluster": VIDEOS_PER_CLUSTER,
     "primary_cluster_per_video": PRIMARY_CLUSTER_PER_VIDEO,
     "elbow_cost_by_k": ELBOW_COST_BY_K,
