@@ -108,7 +108,8 @@ def near_fingerprints(prints: DataFrame, queries: DataFrame) -> DataFrame:
     apart = _blocks(F.col("high").bitwiseXOR(F.col("near_high")), F.col("low").bitwiseXOR(F.col("near_low")))
     first = F.coalesce(*[F.when(F.bit_count(block) <= _FLIPS, F.lit(place)) for place, block in enumerate(apart)])
     met = F.shiftright("key", 16) == first
-    return wanted.join(found, "key").where(near & met).select("high", "low", "near_high", "near_low")
+    # Sizes are estimated before keys multiply, so the planner would broadcast far more than it expects.
+    return wanted.join(found.hint("merge"), "key").where(near & met).select("high", "low", "near_high", "near_low")
 
 
 def representatives(prints: DataFrame) -> DataFrame:
