@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagscope.session import new_run_folder
+from tagscope.operators.cleaning import clean_videos
+from tagscope.operators.purge import gone_videos, purge_stage
+from tagscope.operators.search import extract_video_ids
+from tagscope.session import materialize, new_run_folder
 from tagscope.sources import tables
 from tagscope.sources.stages import Stage, StageStore
 
@@ -47,3 +50,16 @@ def refresh_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     store.refresh(rows, Stage.PREPROCESSED)
     store.refresh(rows, Stage.PREPROCESSED)
     return store.scan_processed(Stage.PREPROCESSED)
+
+
+def purge_gone_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the cleaned rows and the search hits, take gone videos out of both, and return those videos."""
+    pages, responses = tables.search_pages(spark, tables_dir), tables.video_responses(spark, tables_dir)
+    run = new_run_folder(spark, "purge_gone_videos")
+    videos, hits = StageStore(spark, f"{run}/videos"), StageStore(spark, f"{run}/hits")
+    videos.refresh(clean_videos(responses), Stage.PREPROCESSED)
+    hits.refresh(extract_video_ids(pages), Stage.PREPROCESSED)
+    gone = materialize(gone_videos(pages, responses), "gone_videos")
+    purge_stage(videos, Stage.PREPROCESSED, gone)
+    purge_stage(hits, Stage.PREPROCESSED, gone, column="video_id")
+    return gone

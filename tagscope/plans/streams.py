@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagscope.operators.trends import rising_tags
 from tagscope.session import new_run_folder
 from tagscope.sources.tables import table_path
 from tagscope.streaming import jobs
@@ -46,3 +47,10 @@ def engagement_per_tag_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     run = new_run_folder(spark, "engagement_per_tag_stream")
     jobs.start_engagement_per_tag(spark, _source(tables_dir, "video_responses"), f"{run}/out", f"{run}/checkpoint").awaitTermination()
     return jobs.read_result(spark, f"{run}/out", ["tags"])
+
+
+def trending_tags_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each week's ten fastest-rising tags, from weekly counts that a streaming job keeps current."""
+    run = new_run_folder(spark, "trending_tags_stream")
+    jobs.start_weekly_tag_counts(spark, _source(tables_dir, "video_responses"), f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    return rising_tags(jobs.read_result(spark, f"{run}/out", ["week_start", "tag"]))

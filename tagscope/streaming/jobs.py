@@ -13,6 +13,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tagscope.functions.counters import counter_value
 from tagscope.functions.durations import duration_seconds
 from tagscope.operators.elements import UNKNOWN_TAG, item_fields
+from tagscope.operators.trends import week_start
 from tagscope.schemas import COUNTER_COLUMNS, COUNTERS, SEARCH_PAGES, VIDEO_RESPONSES
 from tagscope.sources.changelog import append_changes, compact, read_current
 
@@ -139,6 +140,30 @@ def start_videos_per_tag(
     )
 
 
+def start_weekly_tag_counts(
+    spark: SparkSession, source: str, out: str, checkpoint: str, files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Keep week_start, tag, n_videos current as responses land; a null tag counts all of a week's videos.
+
+    Distinct (week, id, tag) rows are remembered in state without a time
+    limit, so late rows correct the weeks they belong to.  Rank the result of
+    ``read_result(spark, out, ["week_start", "tag"])`` with ``rising_tags``.
+    """
+    stream = read_landed(spark, source, VIDEO_RESPONSES, files_per_trigger)
+    rows = item_fields(stream, {"id": "id", "tags": "snippet.tags"}, keep=("fetched_at",)).where("id is not null")
+    own = F.filter(F.coalesce("tags", F.array().cast("array<string>")), lambda t: t.isNotNull())
+    tags = F.explode(F.concat(F.array(F.lit(None).cast("string")), own)).alias("tag")
+    seen = rows.select(week_start(F.col("fetched_at")).alias("week_start"), "id", tags).dropDuplicates(["week_start", "id", "tag"])
+    return (
+        seen.groupBy("week_start", "tag").agg(F.count(F.lit(1)).alias("n_videos"))
+        .writeStream.outputMode("update")
+        .foreachBatch(_changelog_sink(out))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 _DELTA_SCHEMA = "tags string, " + ", ".join(f"{n} bigint" for n in COUNTERS)
 _VIDEO_STATE = (
     "source_file string, ranks array<bigint>, response_id bigint, item_pos int, "

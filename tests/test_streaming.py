@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tagscope.operators.trends import rising_tags
 from tagscope.plans import metrics
 from tagscope.plans.sql import reference_sql
 from tagscope.session import new_run_folder
@@ -79,3 +80,13 @@ def test_engagement_stream_matches_batch(spark, per_trigger):
     )
     batch = metrics.engagement_per_tag(spark, tables_dir("odd"))
     assert_same_rows(spark_rows(jobs.read_result(spark, f"{run}/out", ["tags"])), spark_rows(batch))
+
+
+def test_weekly_tag_counts_restart_and_take_late_rows(spark):
+    run = _run_with_restart(
+        spark,
+        "video_responses",
+        lambda src, run: jobs.start_weekly_tag_counts(spark, src, f"{run}/out", f"{run}/chk", files_per_trigger=2),
+    )
+    expected = duck_rows(duck(tables_dir("odd")), reference_sql()["trending_tags_stream"])
+    assert_same_rows(spark_rows(rising_tags(jobs.read_result(spark, f"{run}/out", ["week_start", "tag"]))), expected)
