@@ -7,7 +7,7 @@ finds the texts in which the whole keyword is then looked for.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagscope.operators.elements import UNKNOWN_TAG, item_fields
@@ -73,11 +73,15 @@ def _matches(videos: DataFrame, needles: DataFrame) -> DataFrame:
         "id", "view_count",
         F.explode(F.concat(F.array(F.coalesce("title", F.lit(""))), F.coalesce("tags", F.array().cast("array<string>")))).alias("text"),
     ).select("id", "view_count", F.lower("text").alias("text"))
-    starts = F.transform(
-        F.array(*[F.lit(n) for n in range(1, _START + 1)]),
-        lambda n: F.transform(F.sequence(F.lit(1), F.length("text")), lambda i: F.substring("text", i, n)),
-    )
-    starts = F.when(F.length("text") > 0, F.array_distinct(F.flatten(starts)))
+    # At most one start for each request; texts give only starts that some request has.
+    wanted = [row[0] for row in needles.where("needle != ''").select(F.substring("needle", 1, _START)).distinct().collect()]
+    def parts(n: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length("text")), lambda i: F.substring("text", i, n))
+
+    every = [parts(n) for n in sorted({len(start) for start in wanted})]
+    if not every:
+        return videos.select("id", "view_count", F.lit("").alias("needle"))
+    starts = F.when(F.length("text") > 0, F.array_distinct(F.filter(F.concat(*every), lambda s: s.isin(wanted))))
     found = (
         texts.select("id", "view_count", "text", F.explode(starts).alias("start"))
         .join(needles.where("needle != ''").withColumn("start", F.substring("needle", 1, _START)), "start")
