@@ -11,9 +11,9 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -27,8 +27,12 @@ from tagscope.llm.hashing import blocks
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: A single space between other characters always begins a new piece, whatever surrounds it.
 PHRASE = regex.compile(r"(?<=\S)(?= \S)")
-#: Encodings that a worker remembers since it last set the older ones aside.
-MEMORY = 200_000
+#: Encoded phrases, about 200 bytes each, that a worker remembers before it forgets all but those in use.
+MEMORY = 500_000
+#: Longer phrases and pieces are encoded one by one and not remembered.
+LONG = 64
+_PAIRS = 1 << 21
+_BORDER = 256
 
 
 def vocabulary_path(name: str = "byte_bpe_50k.json") -> str:
@@ -63,23 +67,52 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class Recent(dict):
-    """A dictionary that keeps what was used lately: a full one is set aside and then forgotten."""
+class PairTable:
+    """Whether the bytes of two tokens together are encoded as just these two.
 
-    def __init__(self):
-        self.older: dict = {}
+    They are not if at some point of building both, the tokens that meet at
+    the border merge first.  Of equal merges the left one comes first.  The
+    table holds the pairs asked for lately, each in the one slot that its
+    hash names.
+    """
 
-    def __missing__(self, key):
-        value = self.older.get(key)
-        if value is not None:
-            self.keep(key, value)
-        return value
+    def __init__(self, ranks: dict[tuple[int, int], int], parts: dict[int, tuple[int, int, int]]):
+        self.ranks = ranks
+        #: The merge that makes each token: its rank, the left and the right part.
+        self.parts = parts
+        self.pairs = np.full(_PAIRS, -1, np.int64)
+        self.fits = np.zeros(_PAIRS, bool)
+
+    def look_up(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each token of ``left`` fits the one of ``right`` at its place."""
+        pairs = left << 32 | right
+        slots = (pairs * 0x1E3779B97F4A7C15 >> 40) & (_PAIRS - 1)
+        out = self.fits[slots]
+        missing = np.flatnonzero(self.pairs[slots] != pairs)
+        if len(missing):
+            new, places = np.unique(pairs[missing], return_inverse=True)
+            out[missing] = np.array([self.compatible(p >> 32, p & 0xFFFFFFFF) for p in new.tolist()])[places]
+            self.pairs[slots[missing]] = pairs[missing]
+            self.fits[slots[missing]] = out[missing]
+        return out
 
-    def keep(self, key, value) -> None:
-        if len(self) >= MEMORY:
-            self.older = dict(self)
-            self.clear()
-        self[key] = value
+    def compatible(self, a: int, b: int) -> bool:
+        ranks, parts = self.ranks, self.parts
+        a_ends = b_ends = len(ranks)
+        whole = (-1, -1, -1)
+        # Both tokens are taken apart again, the latest merge first.
+        while True:
+            a_made, _, a_right = parts.get(a, whole)
+            b_made, b_left, _ = parts.get(b, whole)
+            rank = ranks.get((a, b))
+            if rank is not None and a_made < rank < a_ends and b_made < rank <= b_ends:
+                return False
+            if a_made < 0 and b_made < 0:
+                return True
+            if a_made >= b_made:
+                a, a_ends = a_right, a_made
+            if b_made >= a_made:
+                b, b_ends = b_left, b_made
 
 
 class Codec:
@@ -96,117 +129,113 @@ class Codec:
             self.spelled[i] = bytes(letters[c] for c in token)
         for token, i in self.special.items():
             self.spelled[i] = token.encode()
-        self.rank: dict[tuple[int, int], int] = {}
-        self.parts: dict[int, tuple[int, int, int]] = {}
+        ranks: dict[tuple[int, int], int] = {}
+        parts: dict[int, tuple[int, int, int]] = {}
         for rank, (a, b) in enumerate(m if isinstance(m, list) else m.split(" ") for m in model["model"]["merges"]):
-            self.rank[ids[a], ids[b]] = rank
-            self.parts.setdefault(ids[a + b], (rank, ids[a], ids[b]))
+            ranks[ids[a], ids[b]] = rank
+            parts.setdefault(ids[a + b], (rank, ids[a], ids[b]))
+        #: The longest token of one or two letters by both letters; _BORDER is no letter of a token.
+        self.short = np.full((_BORDER + 1, _BORDER + 1), -1)
         self.automaton = ahocorasick.Automaton()
-        for i in ids.values():
-            if i in self.parts or len(self.spelled[i]) == 1:
-                self.automaton.add_word(self.spelled[i].decode("latin-1"), i)
+        for i in sorted(ids.values(), key=lambda i: len(self.spelled[i])):
+            word = self.spelled[i]
+            if len(word) == 1:
+                self.short[word[0]] = i
+            elif i in parts and len(word) == 2:
+                self.short[word[0], word[1]] = i
+            elif i in parts:
+                self.automaton.add_word(word.decode("latin-1"), i)
         self.automaton.make_automaton()
-        self.lengths = [len(word) for word in self.spelled]
+        self.lengths = np.array([len(word) for word in self.spelled])
         by_bytes = {self.spelled[i]: i for i in ids.values()}
         #: The longest token that begins each token without being it, or -1.
-        self.shorter = [next((by_bytes[w[:n]] for n in range(len(w) - 1, 0, -1) if w[:n] in by_bytes), -1) for w in self.spelled]
-        self.fits: dict[tuple[int, int], bool] = {}
-        self.edges: dict[tuple[int, bool], list[tuple[int, float, float]]] = {}
-        self.phrases = Recent()
-        self.pieces = Recent()
+        self.shorter = np.array([next((by_bytes[w[:n]] for n in range(len(w) - 1, 0, -1) if w[:n] in by_bytes), -1) for w in self.spelled])
+        self.pairs = PairTable(ranks, parts)
+        self.known: dict[str, bytes] = {}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.bytes_table = _offset_table(self.spelled)
         self.digits_table = _offset_table([b"%d," % i for i in range(size)])
 
-    def _edge(self, token: int, right: bool) -> list[tuple[int, float, float]]:
-        """The tokens that stand at one edge while ``token`` is built: token, rank it is made at, rank it ends at."""
-        known = self.edges.get((token, right))
-        if known is None:
-            known, ends, now = [], float("inf"), token
-            while now in self.parts:
-                made, a, b = self.parts[now]
-                known.append((now, made, ends))
-                now, ends = (b if right else a), made
-            known.append((now, -1, ends))
-            self.edges[token, right] = known
-        return known
-
-    def compatible(self, a: int, b: int) -> bool:
-        """Whether the bytes of tokens ``a`` and ``b`` together are encoded as just these two.
+    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of pieces of the split, and where those of each piece end.
 
-        They are not if at some point of building both, the tokens that meet
-        at the border merge first.  Of equal merges the left one comes first.
+        All pieces advance together, a token at a time.
         """
-        fits = self.fits.get((a, b))
-        if fits is None:
-            fits = True
-            for left, left_made, left_ends in self._edge(a, True):
-                for right, right_made, right_ends in self._edge(b, False):
-                    rank = self.rank.get((left, right))
-                    if rank is not None and max(left_made, right_made) < rank < left_ends and rank <= right_ends:
-                        fits = False
-            if len(self.fits) < 1 << 20:
-                self.fits[a, b] = fits
-        return fits
-
-    def encode_piece(self, piece: bytes) -> list[int]:
-        """The tokens of one piece of the split."""
-        fits, lengths = self.fits, self.lengths
-        letters = piece.decode("latin-1")
-        # Most often the longest tokens from left to right are compatible as they stand.
-        tokens = [token for _, token in self.automaton.iter_long(letters)]
-        before = -1
-        for token in tokens:
-            if before >= 0 and not (fits[before, token] if (before, token) in fits else self.compatible(before, token)):
-                break
-            before = token
-        else:
-            return tokens
-        longest = [0] * len(piece)
-        for end, token in self.automaton.iter(letters):
-            longest[end - lengths[token] + 1] = token
-        dead = bytearray(len(piece) + 1)
-        tokens = []
-        at, token, before = 0, longest[0], -1
-        while True:
-            after = at + lengths[token]
-            if not dead[after] and (before < 0 or (fits[before, token] if (before, token) in fits else self.compatible(before, token))):
-                tokens.append(token)
-                if after == len(piece):
-                    return tokens
-                at, before, token = after, token, longest[after]
-                continue
+        spelled = [piece.encode() for piece in pieces]
+        letters = chr(_BORDER).join([piece.decode("latin-1") for piece in spelled]) + 2 * chr(_BORDER)
+        sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
+        ends = np.cumsum(sizes + 1) - 1
+        codes = np.frombuffer(letters.encode("utf-16-le"), np.uint16)
+        longest = np.append(self.short[codes[:-1], codes[1:]], -1)
+        found = np.fromiter(chain.from_iterable(self.automaton.iter(letters)), np.int64).reshape(-1, 2)
+        # Of the matches that begin at a place, the longest ends last.
+        longest[found[:, 0] - self.lengths[found[:, 1]] + 1] = found[:, 1]
+        taken, came_from, dead = np.full(len(letters), -1), np.full(len(letters), -1), np.zeros(len(letters), bool)
+        at = ends - sizes
+        at, ends_left = at[sizes > 0], ends[sizes > 0]
+        token, before = longest[at], np.full(len(at), -1)
+        while len(at):
+            after = at + self.lengths[token]
+            fits = ~dead[after]
+            asked = np.flatnonzero(fits & (before >= 0))
+            fits[asked] = self.pairs.look_up(before[asked], token[asked])
+            taken[at[fits]] = token[fits]
+            came_from[after[fits]] = at[fits]
             shorter = self.shorter[token]
-            if shorter < 0:
-                dead[at] = 1
-                token = tokens.pop()
-                before = tokens[-1] if tokens else -1
-                at -= lengths[token]
-            else:
-                token = shorter
-
-    def _encode_new(self, phrase: str) -> bytes:
-        ids: list[int] = []
-        for part in self.cut.split(phrase) if self.cut and self.cut.search(phrase) else [phrase]:
-            if part in self.special:
-                ids.append(self.special[part])
+            before = np.where(fits, token, before)
+            at = np.where(fits, after, at)
+            token = np.where(fits, longest[at], shorter)
+            stuck = np.flatnonzero(~fits & (shorter < 0))
+            if len(stuck):
+                # Nothing fits here, so the token before has to end elsewhere.
+                dead[at[stuck]] = True
+                back = came_from[at[stuck]]
+                at[stuck], token[stuck] = back, taken[back]
+                taken[back] = -1
+                earlier = came_from[back]
+                before[stuck] = np.where(earlier >= 0, taken[earlier], -1)
+            going = at < ends_left
+            if not going.all():
+                at, token, before, ends_left = at[going], token[going], before[going], ends_left[going]
+        return taken[taken >= 0].astype(np.uint32), np.cumsum(taken >= 0)[ends]
+
+    def _learn(self, new: set[str]) -> None:
+        """Encode phrases; the strings of special tokens become these tokens."""
+        plain, pieces, counts = [], [], []
+        for phrase in new:
+            if self.cut and self.cut.search(phrase):
+                parts = [part for part in self.cut.split(phrase) if part]
+                self._learn({part for part in parts if part not in self.special})
+                self.known[phrase] = b"".join([np.uint32(self.special[p]).tobytes() if p in self.special else self.known[p] for p in parts])
             else:
-                for piece in SPLIT.findall(part):
-                    own = self.pieces[piece]
-                    if own is None:
-                        own = self.encode_piece(piece.encode())
-                        if len(piece) <= 64:
-                            self.pieces.keep(piece, own)
-                    ids += own
-        packed = array("I", ids).tobytes()
-        if len(phrase) <= 64:
-            self.phrases.keep(phrase, packed)
-        return packed
+                own = SPLIT.findall(phrase)
+                plain.append(phrase)
+                pieces += own
+                counts.append(len(own))
+        if plain:
+            ids, ends = self.encode_pieces(pieces)
+            packed, at = ids.tobytes(), 0
+            for phrase, end in zip(plain, (4 * ends[np.cumsum(counts) - 1]).tolist(), strict=True):
+                self.known[phrase] = packed[at:end]
+                at = end
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The token ids of each text."""
+        cut = [phrases(text) for text in texts]
+        wanted = set().union(*cut)
+        if len(self.known) > MEMORY:
+            self.known = {p: self.known[p] for p in wanted if p in self.known}
+        new = wanted.difference(self.known)
+        self._learn(new)
+        known = self.known
+        out = [np.frombuffer(b"".join([known[p] for p in own]), np.uint32) for own in cut]
+        for p in [p for p in new if len(p) > LONG]:
+            del known[p]
+        return out
 
     def encode(self, text: str) -> np.ndarray:
-        """The token ids of a text; the strings of special tokens become these tokens."""
-        known = self.phrases
-        return np.frombuffer(b"".join([known[p] or self._encode_new(p) for p in phrases(text)]), np.uint32)
+        """The token ids of a text."""
+        return self.encode_all([text])[0]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids; bytes that are no UTF-8 become replacement characters."""
@@ -249,10 +278,8 @@ def encode_and_decode(docs: DataFrame, vocabulary_file: str) -> DataFrame:
         codec = _codec(vocabulary.value)
         for batch in batches:
             for part in blocks(batch, "text"):
-                ids, sums, decoded = [], [], []
-                for text in part.column("text").to_pylist():
-                    own = codec.encode(text or "")
-                    ids.append(own)
+                ids, sums, decoded = codec.encode_all([text or "" for text in part.column("text").to_pylist()]), [], []
+                for own in ids:
                     sums.append(hashlib.sha256(_gather(own, *codec.digits_table)[:-1]).hexdigest())
                     decoded.append(hashlib.sha256(codec.decode(own).encode()).hexdigest())
                 sizes = np.array([len(x) for x in ids], np.int64)
