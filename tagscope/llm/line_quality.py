@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagscope.llm.tables import words_of
+from tagscope.llm.tables import unused_name, words_of
 from tagscope.session import materialize
 
 #: A line is boilerplate if more than this share of a host's different texts carry it, so the size of a host does not matter.
@@ -140,11 +140,12 @@ def clean(docs: DataFrame) -> DataFrame:
     without a doc_id are left out.
     """
     kept = judge(docs).where("kept").select("doc_id").distinct()
-    lines = boilerplate_lines(docs).select("doc_id", F.col("keys").alias("_keys"))
+    keys = unused_name(docs, "keys")
+    lines = boilerplate_lines(docs).select("doc_id", F.col("keys").alias(keys))
     cleaned = docs.join(kept, "doc_id", "left_semi").join(lines, "doc_id", "left")
-    rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(F.col("_keys"), _line_key(F.col("source"), line)))
-    text = F.when(F.col("_keys").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
-    cleaned = cleaned.withColumn("text", text).drop("_keys")
+    rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(F.col(keys), _line_key(F.col("source"), line)))
+    text = F.when(F.col(keys).isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
+    cleaned = cleaned.withColumn("text", text)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(*docs.columns)

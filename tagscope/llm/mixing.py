@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagscope.llm.tables import unused_name
 from tagscope.session import materialize
 
 #: Means above this are drawn as a sum of several counts, so that no term underflows.
@@ -74,18 +75,19 @@ def mix_sources(
     source, any of which may be null; other columns stay as they are.
     """
     rates = source_rates(docs, weights, exponent)
-    pieces = F.greatest(F.ceil(F.col("rate") / _LARGEST_MEAN), F.lit(1)).cast("int")
+    source, pieces, sums, count, order = (unused_name(docs, name) for name in ("of_source", "pieces", "sums", "count", "order"))
+    n_pieces = F.greatest(F.ceil(F.col("rate") / _LARGEST_MEAN), F.lit(1)).cast("int")
     draws = materialize(
-        rates.select(F.col("source").alias("_source"), pieces.alias("_pieces"), _distribution(F.col("rate") / pieces).alias("_sums")),
+        rates.select(F.col("source").alias(source), n_pieces.alias(pieces), _distribution(F.col("rate") / n_pieces).alias(sums)),
         "mixing",
     )
     counts = F.aggregate(
-        F.sequence(F.lit(1), F.col("_pieces")),
+        F.sequence(F.lit(1), F.col(pieces)),
         F.lit(0),
-        lambda total, k: total + F.size(F.filter("_sums", lambda p: p < _uniform(F.lit(seed), F.col("doc_id"), F.col("text"), k))),
+        lambda total, k: total + F.size(F.filter(sums, lambda p: p < _uniform(F.lit(seed), F.col("doc_id"), F.col("text"), k))),
     )
-    drawn = docs.join(draws, docs["source"].eqNullSafe(draws["_source"])).withColumn("_count", counts)
-    copies = drawn.where("_count > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_count"))))
-    order = F.xxhash64(F.lit(seed + 1), F.col("doc_id"), F.col("text"), F.col("copy"))
+    drawn = docs.join(draws, docs["source"].eqNullSafe(draws[source])).withColumn(count, counts)
+    copies = drawn.where(F.col(count) > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col(count))))
+    place = F.xxhash64(F.lit(seed + 1), F.col("doc_id"), F.col("text"), F.col("copy"))
     columns = [c for c in docs.columns if c != "copy"]
-    return copies.withColumn("_order", order).orderBy("_order").select(*columns, "copy")
+    return copies.withColumn(order, place).orderBy(order).select(*columns, "copy")

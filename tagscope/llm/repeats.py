@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagscope.llm.hashing import blocks, signed, window_hashes, word_hashes
+from tagscope.llm.tables import unused_name
 from tagscope.session import materialize
 
 WINDOW_WORDS = 13
@@ -159,10 +160,11 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     Documents that lose their last word go; texts that had none stay.  Rows
     without a doc_id are left out.
     """
+    text = unused_name(docs, "kept_text")
     kept = remove_repeats(docs, window).where("n_words = 0 or n_removed < n_words").select(
-        F.col("doc_id").alias("_id"), F.col("kept_text").alias("_text")
-    ).dropDuplicates(["_id"])
-    rest = docs.drop("text").join(kept, F.col("doc_id") == F.col("_id")).withColumn("text", F.col("_text"))
+        "doc_id", F.col("kept_text").alias(text)
+    ).dropDuplicates(["doc_id"])
+    rest = docs.drop("text").join(kept, "doc_id").withColumn("text", F.col(text))
     if "n_chars" in docs.columns:
         rest = rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return rest.select(*docs.columns)

@@ -248,3 +248,18 @@ def test_empty_tables_give_no_rows(spark, empty):
     ]
     assert [r.count() for r in results] == [0] * len(results)
     assert os.path.exists(bpe.vocabulary_path())
+
+
+def test_columns_with_clashing_names_pass_through(docs):
+    names = ["_id", "kept_text", "keys", "_source", "of_source", "sums", "count", "order"]
+    wide = docs.withColumns({name: F.concat(F.lit(name), F.col("doc_id").cast("string")) for name in names})
+    for change in (line_quality.clean, repeats.without_repeats, mixing.mix_sources):
+        out = change(wide).select("doc_id", *names).collect()
+        assert out
+        assert all(row[name] == f"{name}{row['doc_id']}" for row in out for name in names)
+
+
+def test_feature_sums_do_not_depend_on_neighbours():
+    values = np.random.default_rng(1).normal(size=(200_000, 2)).astype(np.float32)
+    got = language._sum_rows(values, np.array([0, 199_000, 199_050]))[1]
+    assert np.allclose(got, values[199_000:199_050].sum(axis=0, dtype=np.float64), atol=1e-9)
