@@ -192,8 +192,12 @@ def validate_responses(responses: DataFrame) -> DataFrame:
 
 
 def split_valid_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(usable responses, quarantined responses with their status)."""
+    """(usable responses, quarantined responses with their status).
+
+    A quarantined response is kept once, however often the same content landed.
+    """
     checked = response_status(responses)
     ok = checked.where(F.col("status") == "ok").drop("status")
-    quarantine = checked.where(F.col("status") != "ok")
+    content = [c for c in checked.columns if c not in ("fetched_at", "landed_at")]
+    quarantine = checked.where(F.col("status") != "ok").dropDuplicates(content)
     return ok, quarantine

@@ -19,6 +19,8 @@ from pyspark.ml.feature import CountVectorizer, HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagscope.session import materialize
+
 DEFAULT_K = 4
 
 
@@ -66,7 +68,7 @@ def elbow_costs(video_stems: DataFrame, k_min: int = 2, k_max: int = 10) -> Data
     totals = counts.agg(
         F.sum("n_videos").alias("rows"),
         F.sum(F.when(long_, F.col("n_videos"))).alias("nonzero"),
-        F.sum(F.when(long_, F.col("n_videos") * F.col("n_videos"))).alias("squares"),
+        F.sum(F.when(long_, F.pow(F.col("n_videos").cast("double"), F.lit(2.0)))).alias("squares"),
     )
     top = ranked_stems(video_stems, k_max - 1).select(
         (F.col("rank") + 1).alias("rank"), F.col("n_videos").cast("double").alias("n")
@@ -80,7 +82,7 @@ def elbow_costs(video_stems: DataFrame, k_min: int = 2, k_max: int = 10) -> Data
         .select(
             (F.col("rank") + 1).cast("int").alias("k"),
             F.sum("n").over(cum).alias("taken"),
-            F.sum(F.col("n") * F.col("n")).over(cum).alias("taken_sq"),
+            F.sum(F.pow(F.col("n").cast("double"), F.lit(2.0))).over(cum).alias("taken_sq"),
         )
     )
     rest_rows = totals.select("rows").scalar() - F.col("taken")
@@ -140,8 +142,10 @@ def mllib_clusters(
         cost = model.summary.trainingCost
         if best_cost is None or cost < best_cost:
             best, best_cost = model, cost
-    out = best.transform(points).select("id", "stem", F.col("prediction").cast("int").alias("category_code"))
-    return out
+    clusters = best.transform(points).select("id", "stem", F.col("prediction").cast("int").alias("category_code"))
+    clusters = materialize(clusters, "mllib_clusters")
+    points.unpersist()
+    return clusters
 
 
 def mllib_elbow_costs(
@@ -169,7 +173,7 @@ def clustering_cost(clusters: DataFrame) -> DataFrame:
     per_cluster = per_stem.groupBy("category_code").agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(long_, F.col("n"))).alias("nonzero"),
-        F.sum(F.when(long_, F.col("n") * F.col("n"))).alias("squares"),
+        F.sum(F.when(long_, F.pow(F.col("n").cast("double"), F.lit(2.0)))).alias("squares"),
     )
     cost = F.coalesce("nonzero", F.lit(0)) - F.coalesce("squares", F.lit(0)) / F.col("rows")
     return per_cluster.agg(F.sum(cost).cast("double").alias("cost"))

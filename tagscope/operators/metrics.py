@@ -15,6 +15,7 @@ binary (UTF-8 byte) order.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -86,12 +87,14 @@ def keyword_videos_per_tag(tag_rows: DataFrame) -> DataFrame:
 
 
 def approx_videos_per_tag(tag_rows: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """tags, n_videos estimated with HyperLogLog++ from (id, tag) rows, repeats allowed.
+    """tags, n_videos estimated with HyperLogLog sketches from (id, tag) rows, repeats allowed.
 
-    No distinct pass is needed: the sketch ignores repeats, and its partial
-    aggregate keeps a fixed-size register set per tag in each task.
+    No distinct pass is needed: the sketch ignores repeats.  A rare tag's
+    sketch is a short list of hashes; only frequent tags fill all registers,
+    whose number follows from the relative error ``rsd``.
     """
-    est = F.approx_count_distinct("id", rsd)
+    registers = math.ceil(math.log2((1.04 / rsd) ** 2))
+    est = F.hll_sketch_estimate(F.hll_sketch_agg("id", registers))
     return (
         tag_rows.where(F.col("id").isNotNull())
         .groupBy(F.col("tag").alias("tags"))

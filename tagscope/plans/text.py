@@ -62,5 +62,6 @@ def tfidf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tfidf_tag_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF with whole tags as documents, so bigrams and document frequency matter."""
     docs = element_tags(tag_records(spark, tables_dir), marker=None).where("id is not null and tag is not null")
-    docs = docs.select("id", "tag").distinct()
+    # As above, the documents are read three times.
+    docs = materialize(docs.select("id", "tag").distinct(), "tag_documents")
     return tfidf(docs.withColumn("text", docs["tag"]), ["id", "tag"], "text")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagscope.operators import clustering
+from tagscope.operators import metrics as tag_metrics
 from tagscope.plans import categories, metrics, text
 from tests.conftest import tables_dir
 
@@ -136,3 +137,13 @@ def test_category_reports_cover_labelled_categories(spark):
     assert {r["category"] for r in most} == labels
     per = categories.videos_per_category(spark, folder)
     assert per.where(F.col("category").isNull()).count() == 0
+
+
+def test_approximate_counts_of_rare_tags_are_exact(spark):
+    rows = spark.range(3000).select(
+        (F.col("id") % 1500).cast("string").alias("id"), F.concat(F.lit("t"), (F.col("id") % 500).cast("string")).alias("tag")
+    )
+    got = tag_metrics.approx_videos_per_tag(rows).collect()
+    assert len(got) == 500 and all(r["n_videos"] == 3 for r in got)
+    no_ids = rows.withColumn("id", F.lit(None).cast("string"))
+    assert tag_metrics.approx_videos_per_tag(no_ids).count() == 0

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from tagscope.errors import EmptyStageError, InvalidMetricError, RawStageError
-from tagscope.operators import search
+from tagscope.operators import cleaning, search
 from tagscope.operators.elements import video_records
 from tagscope.plans.jobs import land_raw, preprocess
 from tagscope.plans import reports
 from tagscope.plans.reports import LakeMetrics, export_report, report_table_path
 from tagscope.session import new_run_folder
 from tagscope.sources import tables
-from tagscope.schemas import SEARCH_PAGES
+from tagscope.schemas import SEARCH_PAGES, VIDEO_RESPONSES
 from tagscope.sources.stages import Stage, StageStore
 from tests.conftest import assert_same_rows, spark_rows, tables_dir
 from tests.fixtures import golden_responses, golden_stop_words
@@ -183,3 +185,15 @@ def test_reports_over_one_lake_compute_each_metric_once(spark, store, monkeypatc
     assert sorted(computed) == ["avg_video_duration_per_tag", "videos_per_category", "videos_per_tag"]
     same = "avg_video_duration_per_tag"
     assert_same_rows(spark_rows(spark.read.parquet(first[same])), spark_rows(spark.read.parquet(second[same])))
+
+
+def test_quarantine_keeps_each_rejected_response_once(spark):
+    def landed(response_id, day, items):
+        return (response_id, 1, "k", "v", f"f{response_id}", dt.datetime(2024, 1, day), dt.datetime(2024, 1, day), items)
+
+    rows = [landed(1, 1, None), landed(1, 2, None), landed(2, 1, []), landed(None, 1, None), landed(3, 1, [])]
+    ok, quarantine = cleaning.split_valid_responses(spark.createDataFrame(rows, VIDEO_RESPONSES))
+    assert ok.count() == 0
+    assert sorted((str(r["response_id"]), r["status"]) for r in quarantine.collect()) == [
+        ("1", "null_items"), ("2", "empty_items"), ("3", "empty_items"), ("None", "null_items"),
+    ]
