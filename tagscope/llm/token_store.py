@@ -251,3 +251,46 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return store.join(starts, "part").select("before", "start_in_part", "doc_ids", "sizes", "levels").mapInArrow(
         run, "doc_id long, start long, n_tokens long, ids_crc32 long"
     )
+
+
+def read_tokens(spark: SparkSession, folder: str, wanted: DataFrame) -> DataFrame:
+    """doc_id, position, token for the distinct rows of ``wanted`` (doc_id, position from 0).
+
+    Only the wanted tokens are decoded, whatever else their segments hold.
+    The end id is the last position.  Positions outside a document and unknown or null
+    doc_ids give no row; a doc_id that was stored twice gives a row for each.
+    """
+    store = spark.read.parquet(folder)
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                sizes = np.array(batch.column("sizes")[row].as_py(), np.int64)
+                own = [np.full(len(sizes), batch.column(name)[row].as_py()) for name in ("part", "start_in_part")]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(own[0], pa.int32()), pa.array(own[1]), batch.column("doc_ids")[row].values, pa.array(sizes), pa.array(np.cumsum(sizes) - sizes)],
+                    ["part", "start_in_part", "doc_id", "size", "first"],
+                )
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                asked = pa.array(batch.column("asked")[row].as_py())
+                tokens = _levels(batch.column("levels")[row].as_py()).take(asked.field("place").to_numpy())
+                yield pa.RecordBatch.from_arrays(
+                    [asked.field("doc_id"), asked.field("position"), pa.array(tokens.astype(np.int64))], ["doc_id", "position", "token"]
+                )
+
+    documents = store.select("part", "start_in_part", "doc_ids", "sizes").mapInArrow(
+        locate, "part int, start_in_part long, doc_id long, size long, first long"
+    )
+    rows = wanted.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("position").cast("long").alias("position")).distinct()
+    # No longer than the segment, as every place in it is asked for once.
+    asked = (
+        rows.join(documents, "doc_id").where("position >= 0 and position < size")
+        .groupBy("part", "start_in_part")
+        .agg(F.collect_list(F.struct("doc_id", "position", (F.col("first") + F.col("position")).alias("place"))).alias("asked"))
+    )
+    return store.select("part", "start_in_part", "levels").join(asked, ["part", "start_in_part"]).select("levels", "asked").mapInArrow(
+        take, "doc_id long, position long, token long"
+    )

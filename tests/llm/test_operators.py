@@ -263,3 +263,17 @@ def test_feature_sums_do_not_depend_on_neighbours():
     values = np.random.default_rng(1).normal(size=(200_000, 2)).astype(np.float32)
     got = language._sum_rows(values, np.array([0, 199_000, 199_050]))[1]
     assert np.allclose(got, values[199_000:199_050].sum(axis=0, dtype=np.float64), atol=1e-9)
+
+
+def test_single_tokens_are_read_from_a_written_store(spark, docs, rows):
+    folder = new_run_folder(spark, "tests") + "/store"
+    token_store.write_tokens(docs, bpe.vocabulary_path(), folder)
+    tokenizer = Tokenizer.from_file(bpe.vocabulary_path())
+    tokenizer.no_truncation()
+    ids = {row[0]: [*tokenizer.encode(row[1] or "", add_special_tokens=False).ids, token_store.END_OF_DOCUMENT] for row in rows}
+    rng = random.Random(2)
+    inside = {(d, rng.randrange(len(own))) for d, own in ids.items() for _ in range(4)}
+    outside = [(d, len(own)) for d, own in ids.items()] + [(1, -1), (-5, 0), (None, 0), (1, None)]
+    wanted = spark.createDataFrame([*inside, *inside, *outside], "doc_id long, position long")
+    got = sorted(tuple(r) for r in token_store.read_tokens(spark, folder, wanted).collect())
+    assert got == sorted((d, at, ids[d][at]) for d, at in inside)
