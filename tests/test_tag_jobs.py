@@ -8,11 +8,13 @@ import random
 import statistics
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tagscope.operators import coverage, duration_summaries, lift, related, saved_categories, similar
 from tagscope.operators.metrics import CLASSIFY_METRICS, CLASSIFY_REPORT, METRIC_NAMES, TAG_METRICS
+from tagscope.operators.nearest_vectors import best_matches
 from tagscope.operators.purge import purge_stage
 from tagscope.plans import categories, jobs, search
 from tagscope.plans.reports import report_table_path
@@ -147,3 +149,18 @@ def test_a_local_session_without_a_setting_has_a_work_folder(spark):
     folder = new_run_folder(spark, "test-work-folder")
     spark.range(3).select(F.col("id")).write.parquet(folder)
     assert spark.read.parquet(folder).count() == 3
+
+
+def test_a_search_returns_few_matches_of_many_alike_videos():
+    """All 400 made-up vectors share a word, and only the best matches of each may leave the search."""
+    rng = random.Random(5)
+    own = [sorted({0, *rng.sample(range(1, 40), 4)}, reverse=True) for _ in range(400)]
+    weights = [[1.0 + c / 10 for c in codes] for codes in own]
+    lengths = [math.sqrt(sum(w)) for w in weights]
+    table = pa.table({"bundle": range(400), "length": lengths, "codes": own, "w": weights})
+    found = defaultdict(list)
+    for row in best_matches(table, table, 0.3, 10).to_pylist():
+        found[row["bundle"]].append(row["similarity"])
+    for i, codes in enumerate(own):
+        alike = [sum(1.0 + c / 10 for c in set(codes) & set(own[j])) / lengths[i] / lengths[j] for j in range(400) if j != i]
+        assert found[i] == pytest.approx(sorted((s for s in alike if s >= 0.3), reverse=True)[:10])
