@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tagscope.operators import coverage, duration_summaries, lift, related, saved_categories, similar
+from tagscope.operators import clustering, coverage, duration_summaries, lift, related, saved_categories, similar
 from tagscope.operators.metrics import CLASSIFY_METRICS, CLASSIFY_REPORT, METRIC_NAMES, TAG_METRICS
 from tagscope.operators.nearest_vectors import best_matches
 from tagscope.operators.purge import purge_stage
@@ -164,3 +164,10 @@ def test_a_search_returns_few_matches_of_many_alike_videos():
     for i, codes in enumerate(own):
         alike = [sum(1.0 + c / 10 for c in set(codes) & set(own[j])) / lengths[i] / lengths[j] for j in range(400) if j != i]
         assert found[i] == pytest.approx(sorted((s for s in alike if s >= 0.3), reverse=True)[:10])
+
+
+def test_points_are_dealt_into_small_parts(spark):
+    stems = spark.range(1000).select(F.col("id").cast("string"), F.concat(F.lit("stem"), "id").alias("stem")).coalesce(1)
+    parts = clustering._in_small_parts(stems, 100)
+    assert max(r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()) < 200
+    assert parts.count() == 1000 and clustering._in_small_parts(stems, 1000).rdd.getNumPartitions() == 1
