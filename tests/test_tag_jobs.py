@@ -18,7 +18,7 @@ from tagscope.operators.nearest_vectors import best_matches
 from tagscope.operators.purge import purge_stage
 from tagscope.plans import categories, jobs, search
 from tagscope.plans.reports import report_table_path
-from tagscope.session import new_run_folder
+from tagscope.session import materialize, new_run_folder
 from tagscope.sources import tables
 from tagscope.sources.stages import Stage, StageStore
 from tests.conftest import tables_dir
@@ -171,3 +171,17 @@ def test_points_are_dealt_into_small_parts(spark):
     parts = clustering._in_small_parts(stems, 100)
     assert max(r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()) < 200
     assert parts.count() == 1000 and clustering._in_small_parts(stems, 1000).rdd.getNumPartitions() == 1
+
+
+def test_tag_sets_grow_on_numbered_lists(pairs, monkeypatch):
+    """Each step writes a row per list and set, never one per list, set and next tag."""
+    written = defaultdict(list)
+
+    def recorded(df, purpose):
+        written[purpose].append(materialize(df, purpose))
+        return written[purpose][-1]
+
+    monkeypatch.setattr(similar, "materialize", recorded)
+    similar.frequent_tag_sets(pairs)
+    assert {dict(t.dtypes)["list"] for t in written["tag_lists"]} == {"array<bigint>"}
+    assert all("list" not in t.columns for purpose, tables in written.items() if purpose != "tag_lists" for t in tables)
