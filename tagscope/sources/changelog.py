@@ -28,8 +28,8 @@ def append_changes(df: DataFrame, folder: str, batch_id: int) -> str:
     return path
 
 
-def committed_folders(spark: SparkSession, folder: str) -> list[str]:
-    """Committed batch folders from the newest base on, oldest first."""
+def committed_folders(spark: SparkSession, folder: str, before: int | None = None) -> list[str]:
+    """Committed batch folders from the newest base on, oldest first; only those of batches before ``before`` if given."""
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(folder)
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -38,6 +38,7 @@ def committed_folders(spark: SparkSession, folder: str) -> list[str]:
     names = sorted(s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory())
     root = folder.rstrip("/")
     done = [n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{n}/_SUCCESS"))]
+    done = [n for n in done if before is None or int(n.split("-", 1)[0]) < before]
     start = max((i for i, n in enumerate(done) if "-base-" in n), default=0)
     return [f"{root}/{n}" for n in done[start:]]
 
@@ -50,6 +51,12 @@ def read_current(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataF
     return _newest(spark, paths, keys)
 
 
+def read_before(spark: SparkSession, folder: str, keys: Sequence[str], batch_id: int) -> DataFrame | None:
+    """The newest row per key as it was before a batch, which may be a replayed one; None before the first."""
+    paths = committed_folders(spark, folder, batch_id)
+    return _newest(spark, paths, keys) if paths else None
+
+
 def _newest(spark: SparkSession, paths: Sequence[str], keys: Sequence[str]) -> DataFrame:
     changes = spark.read.parquet(*paths)
     values = [c for c in changes.columns if c not in (*keys, BATCH)]

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tagscope.functions.counters import counter_value
 from tagscope.functions.durations import duration_seconds
 from tagscope.operators.elements import UNKNOWN_TAG, item_fields
 from tagscope.operators.trends import week_start
 from tagscope.schemas import COUNTER_COLUMNS, COUNTERS, SEARCH_PAGES, VIDEO_RESPONSES
-from tagscope.sources.changelog import append_changes, compact, read_current
+from tagscope.session import materialize
+from tagscope.sources.changelog import append_changes, compact, read_before, read_current
 
 
 def read_landed(
@@ -164,45 +161,47 @@ def start_weekly_tag_counts(
     )
 
 
-_DELTA_SCHEMA = "tags string, " + ", ".join(f"{n} bigint" for n in COUNTERS)
-_VIDEO_STATE = (
-    "source_file string, ranks array<bigint>, response_id bigint, item_pos int, "
-    "counters array<bigint>, tags array<string>"
-)
+def _videos(records: DataFrame) -> DataFrame:
+    """id, record, tag_lists: each video's current record and its different tag lists."""
+    lists = F.array_distinct(F.flatten(F.collect_set("tag_lists")))
+    return records.groupBy("id").agg(F.min("record").alias("record"), lists.alias("tag_lists"))
+
+
+def _tag_sums(videos: DataFrame, sign: int) -> DataFrame:
+    """tags and the counters of each video with the tag, times ``sign``."""
+    tags = F.explode(F.array_distinct(F.flatten("tag_lists"))).alias("tags")
+    values = [(F.coalesce(F.col(f"record.{c}_value"), F.lit(0)) * sign).alias(n) for c, n in zip(COUNTER_COLUMNS, COUNTERS)]
+    return videos.select(tags, *values)
 
 
-def _engagement_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per video: keep the current record's counters and the union of tags; emit changes per tag.
+def _engagement_sink(out: str, seen: str):
+    """Adds a batch's videos to the log ``seen`` and the changed sums per tag to the log ``out``.
 
-    When the winning record or the tag set changes, the video's old
-    contribution is retracted (negative counters on its old tags) and the new
-    one added, so a per-tag sum of the deltas is always the batch answer.
+    A video whose record or tags change first gives back what it added before.
+    Both logs are read as they were before the batch, so a replay changes nothing.
     """
-    if state.exists:
-        src, ranks, rid, pos, counters, tags = state.get
-        best = (src, list(ranks), rid, pos)
-        old_counters, old_tags = list(counters), list(tags)
-    else:
-        best, old_counters, old_tags = None, None, []
-    new_counters, tag_set = old_counters, set(old_tags)
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            values = [None if pd.isna(v) else int(v) for v in row.counters]
-            cand = (row.source_file, [-1 if v is None else v for v in values], int(row.response_id), int(row.item_pos))
-            if best is None or cand < best:
-                best, new_counters = cand, values
-            tag_set.update(row.tags)
-    new_tags = sorted(tag_set)
-    if new_counters == old_counters and new_tags == sorted(old_tags):
-        # The next record is compared with the winner, whose order may have changed.
-        state.update((best[0], best[1], best[2], best[3], new_counters, new_tags))
-        return
-    rows = []
-    if old_counters is not None:
-        rows += [(t, *[-(v or 0) for v in old_counters]) for t in old_tags]
-    rows += [(t, *[(v or 0) for v in new_counters]) for t in new_tags]
-    state.update((best[0], best[1], best[2], best[3], new_counters, new_tags))
-    yield pd.DataFrame(rows, columns=["tags", *COUNTERS])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        videos, earlier = _videos(batch), read_before(spark, seen, ["id"], batch_id)
+        if earlier is None:
+            changes = _tag_sums(spark.read.parquet(append_changes(videos, seen, batch_id)), 1)
+        else:
+            # The batch is read once: its videos are written before they are joined.
+            new = materialize(videos, "landed_videos")
+            old = materialize(earlier.join(new.select("id"), "id", "left_semi"), "earlier_videos")
+            now = materialize(_videos(new.unionByName(old)), "current_videos")
+            append_changes(now, seen, batch_id)
+            changes = _tag_sums(now, 1).unionByName(_tag_sums(old, -1))
+        sums = changes.groupBy("tags").agg(*[F.sum(n).cast("bigint").alias(n) for n in COUNTERS])
+        before = read_before(spark, out, ["tags"], batch_id)
+        if before is not None:
+            sums = materialize(sums, "changed_tags")
+            known = before.join(sums.select("tags"), "tags", "left_semi")
+            sums = sums.unionByName(known).groupBy("tags").agg(*[F.sum(n).cast("bigint").alias(n) for n in COUNTERS])
+        append_changes(sums, out, batch_id)
+
+    return write
 
 
 def start_engagement_per_tag(
@@ -210,28 +209,26 @@ def start_engagement_per_tag(
 ) -> StreamingQuery:
     """Keep per-tag engagement sums current as responses land; each batch appends changed tags.
 
-    A video's state is its current record and its tag set, so a record landing
-    later that wins the current-record rule replaces the earlier one.
+    Each video's current record and tags are kept in a log beside the
+    checkpoint's own files, so a record landing later that wins the
+    current-record rule replaces the earlier one.
     """
     stream = read_landed(spark, source, VIDEO_RESPONSES, files_per_trigger)
     fields = {"id": "id", "tags": "snippet.tags", **{c: f"statistics.{n}" for c, n in zip(COUNTER_COLUMNS, COUNTERS)}}
     rows = item_fields(stream, fields, keep=("response_id", "source_file"))
-    records = rows.where(F.col("id").isNotNull()).select(
-        "id",
+    values = {c: counter_value(F.col(c)) for c in COUNTER_COLUMNS}
+    # Structs compare field by field: the smallest one is the current record.
+    record = F.struct(
         "source_file",
+        *[F.coalesce(v, F.lit(-1)).alias(f"{c}_rank") for c, v in values.items()],
         "response_id",
         "item_pos",
-        # As text: a list with a null would reach Python as floats, which round large counters.
-        F.array(*[counter_value(F.col(c)).cast("string") for c in COUNTER_COLUMNS]).alias("counters"),
-        _marked_tags(F.col("tags")).alias("tags"),
+        *[v.alias(f"{c}_value") for c, v in values.items()],
     )
-    deltas = records.groupBy("id").applyInPandasWithState(
-        _engagement_deltas, _DELTA_SCHEMA, _VIDEO_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    sums = deltas.groupBy("tags").agg(*[F.sum(n).cast("bigint").alias(n) for n in COUNTERS])
+    records = rows.where(F.col("id").isNotNull()).select("id", record.alias("record"), F.array(_marked_tags(F.col("tags"))).alias("tag_lists"))
     return (
-        sums.writeStream.outputMode("update")
-        .foreachBatch(_changelog_sink(out))
+        records.writeStream.outputMode("append")
+        .foreachBatch(_engagement_sink(out, f"{checkpoint.rstrip('/')}/videos"))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tagscope.operators.trends import rising_tags
 from tagscope.plans import metrics
 from tagscope.plans.sql import reference_sql
+from tagscope.schemas import COUNTER_COLUMNS
 from tagscope.session import new_run_folder
 from tagscope.sources import tables
 from tagscope.streaming import jobs
@@ -90,3 +91,19 @@ def test_weekly_tag_counts_restart_and_take_late_rows(spark):
     )
     expected = duck_rows(duck(tables_dir("odd")), reference_sql()["trending_tags_stream"])
     assert_same_rows(spark_rows(rising_tags(jobs.read_result(spark, f"{run}/out", ["week_start", "tag"]))), expected)
+
+
+def test_a_replayed_engagement_batch_changes_nothing(spark):
+    run = new_run_folder(spark, "replayed")
+    write = jobs._engagement_sink(f"{run}/out", f"{run}/videos")
+    fields = [f"{c}_{kind} bigint" for kind in ("rank", "value") for c in COUNTER_COLUMNS]
+    schema = f"id string, record struct<source_file string, {', '.join(fields[:5])}, response_id bigint, item_pos int, {', '.join(fields[5:])}>, tag_lists array<array<string>>"
+
+    def batch(*rows):
+        return spark.createDataFrame([(i, (file, *[n] * 5, 1, 0, *[n] * 5), [tags]) for i, file, n, tags in rows], schema)
+
+    later = batch(("a", "1", 3, ["x", "y"]), ("c", "2", 4, ["x"]))
+    write(batch(("a", "2", 10, ["x"]), ("b", "2", 20, ["x", "z"])), 0)
+    for _ in range(2):
+        write(later, 1)
+        assert {(r[0], r[1]) for r in jobs.read_result(spark, f"{run}/out", ["tags"]).collect()} == {("x", 27), ("y", 3), ("z", 20)}
