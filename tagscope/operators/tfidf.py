@@ -8,7 +8,7 @@ without terms included.
 
 Rows stay sparse throughout: term frequencies are one aggregate, document
 frequencies another, N is a scalar subquery, and the norm is a window over
-one document's terms.
+one text's terms.  Documents meet the weights of their text at the end.
 """
 
 from __future__ import annotations
@@ -36,14 +36,17 @@ def tfidf(docs: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     """keys..., term, weight for every term of every document (one row per document key)."""
     keys = list(keys)
     n_docs = docs.select(F.count(F.lit(1)).cast("double")).scalar()
+    # Equal texts have equal weights, so each different text is weighed once.
+    texts = docs.groupBy(F.col(text).alias("__text")).agg(F.count(F.lit(1)).alias("__docs"))
     tf = (
-        docs.select(*keys, F.explode(ngram_terms(text)).alias("term"))
-        .groupBy(*keys, "term")
+        texts.select("__text", "__docs", F.explode(ngram_terms("__text")).alias("term"))
+        .groupBy("__text", "__docs", "term")
         .agg(F.count(F.lit(1)).alias("tf"))
     )
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    df = tf.groupBy("term").agg(F.sum("__docs").alias("df"))
     raw = tf.join(df, "term").select(
-        *keys, "term", (F.col("tf") * (F.log((n_docs + 1.0) / (F.col("df") + 1.0)) + 1.0)).alias("raw")
+        "__text", "term", (F.col("tf") * (F.log((n_docs + 1.0) / (F.col("df") + 1.0)) + 1.0)).alias("raw")
     )
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(*keys)))
-    return raw.select(*keys, "term", (F.col("raw") / norm).alias("weight"))
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("__text")))
+    weights = raw.select("__text", "term", (F.col("raw") / norm).alias("weight"))
+    return docs.join(weights, F.col(text) == F.col("__text")).select(*keys, "term", "weight")

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tagscope.operators import clustering, coverage, duration_summaries, lift, related, saved_categories, similar
+from tagscope.operators import clustering, coverage, duration_summaries, lift, related, saved_categories, similar, tfidf
 from tagscope.operators.metrics import CLASSIFY_METRICS, CLASSIFY_REPORT, METRIC_NAMES, TAG_METRICS
 from tagscope.operators.nearest_vectors import best_matches
 from tagscope.operators.purge import purge_stage
@@ -185,3 +185,12 @@ def test_tag_sets_grow_on_numbered_lists(pairs, monkeypatch):
     similar.frequent_tag_sets(pairs)
     assert {dict(t.dtypes)["list"] for t in written["tag_lists"]} == {"array<bigint>"}
     assert all("list" not in t.columns for purpose, tables in written.items() if purpose != "tag_lists" for t in tables)
+
+
+def test_equal_texts_are_weighed_once(spark):
+    docs = spark.createDataFrame([(f"v{i}", t) for i in range(50) for t in ("web tips", f"tips {i % 2}x")], "id string, tag string")
+    weights = tfidf.tfidf(docs.withColumn("text", F.col("tag")), ["id", "tag"], "text")
+    # The terms of 3 texts are weighed, not those of 100 documents.
+    plan = weights._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and all("__text" in line for line in plan.splitlines() if "Window [" in line)
+    assert weights.count() == 300 and weights.select("tag", "term", "weight").distinct().count() == 9
