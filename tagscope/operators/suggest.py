@@ -48,7 +48,9 @@ def suggest_tags(records: DataFrame, top: int = TOP) -> DataFrame:
     carried = materialize(carried.where("tag != ''").distinct(), "carried_tags")
     texts = records.select("id", F.explode(F.array("title", "description")).alias("text")).where("text is not null").distinct()
     tagged = carried.select("id").distinct().withColumn("tagged", F.lit(True))
-    found = mentions(texts, carried.select("tag").distinct()).join(tagged, "id", "left")
+    # Written first, tags that are few go to the texts, whose runs of words are many and stay where they are.
+    tags = materialize(carried.select("tag").distinct(), "tags")
+    found = mentions(texts, tags).join(tagged, "id", "left")
     found = materialize(found.join(carried.withColumn("carries", F.lit(True)), ["id", "tag"], "left"), "mentioned_tags")
     shares = found.where("tagged").groupBy("tag").agg(F.count(F.lit(1)).alias("n_mentioned"), F.count("carries").alias("n_carried"))
     shares = shares.where("n_carried > 0").withColumn("share", F.col("n_carried") / F.col("n_mentioned"))

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tagscope.operators import clustering, coverage, duration_summaries, lift, related, saved_categories, similar, tfidf
+from tagscope.operators import clustering, coverage, duration_summaries, lift, related, saved_categories, similar, suggest, tfidf
 from tagscope.operators.metrics import CLASSIFY_METRICS, CLASSIFY_REPORT, METRIC_NAMES, TAG_METRICS
 from tagscope.operators.nearest_vectors import best_matches
 from tagscope.operators.purge import purge_stage
@@ -194,3 +194,17 @@ def test_equal_texts_are_weighed_once(spark):
     plan = weights._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" in plan and all("__text" in line for line in plan.splitlines() if "Window [" in line)
     assert weights.count() == 300 and weights.select("tag", "term", "weight").distinct().count() == 9
+
+
+def test_tags_to_look_for_are_written_first(spark, monkeypatch):
+    """Only a table whose size is known before can go to the texts instead of meeting their words in a shuffle."""
+    written = {}
+
+    def recorded(df, purpose):
+        return written.setdefault(purpose, materialize(df, purpose))
+
+    monkeypatch.setattr(suggest, "materialize", recorded)
+    rows = [("a", ["Web Tips", "web  tips"], "web tips", None), ("b", None, "more web tips", None)]
+    records = spark.createDataFrame(rows, "id string, tags array<string>, title string, description string")
+    assert [tuple(r) for r in suggest.suggest_tags(records).collect()] == [("b", 1, "web tips", 1, 1, 1.0)]
+    assert [r.tag for r in written["tags"].collect()] == ["web tips"]
