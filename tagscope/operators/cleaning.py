@@ -116,26 +116,17 @@ def explode_clean(
 
     ``extra`` columns (for example categories joined per element) ride along.
     """
-    rows = elements.select(
-        "*", F.posexplode_outer("tags").alias("tag_pos", "__tag")
-    ).select("*", F.explode_outer("topics").alias("topic"))
     parts = duration_parts(F.col("duration_iso"))
-    return rows.select(
-        "id",
-        "title",
-        "duration_iso",
-        "source_file",
-        "tag_pos",
-        F.coalesce("__tag", F.lit(marker)).alias("tag"),
-        "topic",
-        parts["hours"].alias("hours"),
-        parts["minutes"].alias("minutes"),
-        parts["seconds"].alias("seconds"),
-        parts["duration"].alias("duration"),
-        *[counter_value(F.col(c)).alias(c) for c in COUNTER_COLUMNS],
-        *(["response_id", "item_pos"] if lineage else []),
-        *extra,
+    kept = ["id", "title", "duration_iso", "source_file"]
+    # Texts are parsed once per element, not once for each of its cleaned rows.
+    values = {name: parts[name] for name in ("hours", "minutes", "seconds", "duration")}
+    values |= {c: counter_value(F.col(c)) for c in COUNTER_COLUMNS}
+    others = [*(["response_id", "item_pos"] if lineage else []), *extra]
+    parsed = elements.select(*kept, "tags", "topics", *[v.alias(name) for name, v in values.items()], *others)
+    rows = parsed.select("*", F.posexplode_outer("tags").alias("tag_pos", "__tag")).select(
+        "*", F.explode_outer("topics").alias("topic")
     )
+    return rows.select(*kept, "tag_pos", F.coalesce("__tag", F.lit(marker)).alias("tag"), "topic", *values, *others)
 
 
 def clean_videos(

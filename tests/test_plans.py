@@ -87,3 +87,22 @@ def test_lake_joins_categories_before_exploding_tags(spark, folder):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     join = plan.index("SortMergeJoin")
     assert plan.index("Generate explode(topics") < join and plan.index("Generate posexplode(tags") < join
+
+
+def test_texts_are_parsed_before_tags_and_topics_are_exploded(spark, folder):
+    from tagscope.operators.cleaning import clean_videos
+    from tagscope.sources import tables
+
+    above_the_explosions = clean_videos(tables.video_responses(spark, folder))._jdf.queryExecution().optimizedPlan().toString().split("Generate ")[0]
+    assert "regexp_extract" not in above_the_explosions and "RLIKE" not in above_the_explosions
+
+
+def test_first_spellings_are_found_without_sorting_all_tokens(spark):
+    from tagscope.operators.tokens import distinct_video_stems
+
+    # Made-up tokens: a null position comes first, then the tag's position, then the word's.
+    rows = [("a", 1, 0, "tests"), ("a", 0, 5, "testing"), ("a", 0, 5, "testing"), ("b", 0, 0, "test"), ("b", None, 3, "tested")]
+    found = distinct_video_stems(spark.createDataFrame(rows, "id string, tag_pos int, token_pos int, token string"))
+    # Only the few spellings of one stem are sorted, before and after their shuffle.
+    assert _plan(found).count("SortAggregate") == 2
+    assert {tuple(r) for r in found.collect()} == {("a", "test", "testing"), ("b", "test", "tested")}
