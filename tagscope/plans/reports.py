@@ -17,7 +17,7 @@ from tagscope.session import materialize, new_run_folder
 
 # Lake columns the metrics read; nothing else is scanned.
 LAKE_METRIC_COLUMNS = [
-    "id", "tag", "duration", "source_file", *COUNTER_COLUMNS, "response_id", "item_pos", "category",
+    "id", "tag_pos", "tag", "duration", "source_file", *COUNTER_COLUMNS, "response_id", "item_pos", "category",
 ]
 
 
@@ -34,7 +34,11 @@ class LakeMetrics:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return materialize(video_tag_facts(self._lake, self._lake, ["duration", *COUNTER_COLUMNS]), "report_facts")
+        records = self._lake
+        if "tag_pos" in records.columns:
+            # An element's rows all carry the same record; its first tag's rows are enough to find the current one.
+            records = records.where(F.coalesce("tag_pos", F.lit(0)) == 0)
+        return materialize(video_tag_facts(self._lake, records, ["duration", *COUNTER_COLUMNS]), "report_facts")
 
     @cached_property
     def categories(self) -> DataFrame:

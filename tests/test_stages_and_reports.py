@@ -197,3 +197,12 @@ def test_quarantine_keeps_each_rejected_response_once(spark):
     assert sorted((str(r["response_id"]), r["status"]) for r in quarantine.collect()) == [
         ("1", "null_items"), ("2", "empty_items"), ("3", "empty_items"), ("None", "null_items"),
     ]
+
+
+def test_current_records_are_sought_among_the_first_tags_rows(spark, store, monkeypatch):
+    lake = preprocess(store, golden_responses(spark), golden_stop_words(spark))
+    sought, plain = [], reports.video_tag_facts
+    monkeypatch.setattr(reports, "video_tag_facts", lambda tags, records, payload: sought.append(records) or plain(tags, records, payload))
+    facts = LakeMetrics(lake).facts
+    assert {r["tag_pos"] for r in sought[0].select("tag_pos").distinct().collect()} == {None, 0}
+    assert_same_rows(spark_rows(facts), spark_rows(plain(lake, lake, facts.columns[2:])))
